@@ -11,13 +11,23 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(domain: str, job: str) -> str | None:
-    """The reference SQL of ``job`` in ``tessera.plans.<domain>``, or None."""
-    path = resources.files(f"tessera.plans.{domain}").joinpath(f"{job}.sql")
+SQL_PACKAGES = ["tessera.plans.inventory", "tessera.plans.trips", "tessera.streaming",
+                "tessera.plans.launches", "tessera.plans.wiki", "tessera.plans.geo"]
+
+
+def reference_sql(package: str, job: str) -> str | None:
+    """The reference SQL of ``job`` kept in ``package``, or None."""
+    path = resources.files(package).joinpath(f"{job}.sql")
     return path.read_text() if path.is_file() else None
 
 
-def reference_sqls(domain: str) -> dict[str, str]:
-    """All reference SQL texts of one domain, by job name."""
-    folder = resources.files(f"tessera.plans.{domain}")
-    return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
+def reference_sqls() -> dict[str, str]:
+    """All reference SQL texts of the library, by job name."""
+    out = {}
+    for package in SQL_PACKAGES:
+        try:
+            folder = resources.files(package)
+        except ModuleNotFoundError:
+            continue
+        out.update({p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")})
+    return out

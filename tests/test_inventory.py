@@ -31,7 +31,7 @@ KEYS = {
 @pytest.mark.parametrize("job", sorted(KEYS))
 def test_matches_reference_sql(spark, sf, duck, job):
     df = getattr(inventory, job)(spark, sf)
-    assert_same_rows(df, duck, reference_sql("inventory", job), KEYS[job])
+    assert_same_rows(df, duck, reference_sql("tessera.plans.inventory", job), KEYS[job])
 
 
 def test_abc_laws(spark, sf):
