@@ -85,10 +85,15 @@ def ride_parts(rides: DataFrame) -> DataFrame:
             .withColumn("week_day", F.date_format(d, "EEE")))
 
 
-def clean_rides(mapped: DataFrame) -> DataFrame:
-    """Valid mapped rows, one per ride id (latest end), with length and date parts."""
+def cleaned_rows(mapped: DataFrame) -> DataFrame:
+    """Valid mapped rows with length and date parts (ride ids may still repeat)."""
     valid = with_reason(mapped).filter(F.col("reason").isNull()).select(*MAPPED_COLUMNS)
-    return ride_parts(latest_per_key(valid, ["ride_id"], ["ended_at"])).select(*RIDE_COLUMNS)
+    return ride_parts(valid).select(*RIDE_COLUMNS)
+
+
+def clean_rides(mapped: DataFrame) -> DataFrame:
+    """Valid mapped rows, one per ride id (the row with the latest end)."""
+    return latest_per_key(cleaned_rows(mapped), ["ride_id"], ["ended_at"])
 
 
 def quarantined(mapped: DataFrame) -> DataFrame:

@@ -1,68 +1,25 @@
-"""Incremental upsert of trip export batches into a rides table.
+"""Incremental upsert of trip export batches into the rides table.
 
-The rides table is a series of parquet snapshots ``v<n>`` plus a small log of
-merged batches.  Merging a batch writes the next snapshot as
-``latest_per_key(current ∪ cleaned batch)`` and then appends the batch id to
-the log.  Because "keep the row with the latest end" is a maximum, the result
-does not depend on the order of batches, and a batch already in the log is
-skipped.  A run stopped between the snapshot write and the log append simply
-rewrites the same snapshot when repeated.  Older snapshots stay for reading
-past versions; pruning them is left to the table's owner.
+Each export (or any slice of one) is a batch: its rows are mapped and cleaned
+exactly as the unify job does, then upserted by ride id keeping the row with
+the latest end (see :mod:`tessera.operators.upsert`).  After all batches are
+merged, in any order and with repeats, the table equals the unified rides.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.operators.dedupe import latest_per_key
-from tessera.plans.trips import (MAPPED_COLUMNS, RIDE_COLUMNS, map_new, map_old, ride_parts,
-                                 with_reason)
+from tessera.operators import upsert
+from tessera.plans.trips import cleaned_rows, map_new, map_old
 from tessera.session import job_path
 from tessera.sources import read_table
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()),
-                            T.StructField("version", T.IntegerType())])
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def merged_batches(spark: SparkSession, root: str) -> dict[str, int]:
-    """Batch id → snapshot version for every batch already merged (a small log)."""
-    log = f"{root}/_batches"
-    if not _path_exists(spark, log):
-        return {}
-    return {r["batch_id"]: r["version"] for r in spark.read.schema(_LOG_SCHEMA).parquet(log).collect()}
-
-
-def current_rides(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    versions = merged_batches(spark, root).values()
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v{max(versions)}")
-
 
 def merge_batch(spark: SparkSession, root: str, batch_id: str, mapped_batch: DataFrame) -> DataFrame:
     """Upsert one mapped export batch by ride id; a batch already merged is skipped."""
-    done = merged_batches(spark, root)
-    valid = with_reason(mapped_batch).filter(F.col("reason").isNull()).select(*MAPPED_COLUMNS)
-    if batch_id in done:
-        return current_rides(spark, root, ride_parts(valid).select(*RIDE_COLUMNS).schema)
-    version = max(done.values(), default=0) + 1
-    current = current_rides(spark, root, ride_parts(valid).select(*RIDE_COLUMNS).schema)
-    stored = current.select(*MAPPED_COLUMNS)
-    merged = latest_per_key(stored.unionByName(valid), ["ride_id"], ["ended_at"])
-    table = ride_parts(merged).select(*RIDE_COLUMNS)
-    table.write.mode("overwrite").parquet(f"{root}/v{version}")
-    (spark.createDataFrame([(batch_id, version)], _LOG_SCHEMA)
-        .coalesce(1).write.mode("append").parquet(f"{root}/_batches"))
-    return spark.read.schema(table.schema).parquet(f"{root}/v{version}")
+    return upsert.merge_batch(spark, root, batch_id, cleaned_rows(mapped_batch),
+                              ["ride_id"], ["ended_at"])
 
 
 def trips_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
