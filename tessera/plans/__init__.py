@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-SQL_PACKAGES = ["tessera.plans.inventory", "tessera.plans.trips", "tessera.streaming",
+SQL_PACKAGES = ["tessera.plans", "tessera.plans.inventory", "tessera.plans.trips", "tessera.streaming",
                 "tessera.plans.launches", "tessera.plans.wiki", "tessera.plans.geo"]
 
 
