@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import haversine_km
+from tessera.operators.broadcast import broadcast_if_small
 from tessera.sources import read_table
 
 
 def nearest_landmarks(pads: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Per (pad, landmark kind): the nearest landmark (ties: smaller id) and its distance."""
-    p = F.broadcast(pads.select("launchpad_id", F.col("name").alias("pad_name"),
+    p = broadcast_if_small(pads.select("launchpad_id", F.col("name").alias("pad_name"),
                                 F.col("latitude").alias("pad_lat"), F.col("longitude").alias("pad_lon")))
     pairs = landmarks.join(p, how="inner", on=F.lit(True)).select(
         "launchpad_id", "pad_name", "kind",

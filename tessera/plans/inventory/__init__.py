@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import month_start, number_from_text, safe_ratio
+from tessera.operators.broadcast import broadcast_if_small, fits_broadcast, with_scalars
 from tessera.operators.ordering import ranked_running_total
 from tessera.session import job_path
 from tessera.sources import read_table, save_table
@@ -59,8 +60,8 @@ def window_lines(order_lines: DataFrame, order_headers: DataFrame,
 
 
 def known_warehouses(warehouses: DataFrame) -> DataFrame:
-    """Warehouses with the used capacity as a number (fixed, tiny: broadcast)."""
-    return F.broadcast(warehouses.select(
+    """Warehouses with the used capacity as a number (a fixed, tiny table: broadcast when small)."""
+    return broadcast_if_small(warehouses.select(
         "warehouseCode", "warehouseName",
         number_from_text("warehousePctCap").alias("pct_cap")))
 
@@ -130,7 +131,7 @@ def _stats_with_products(order_lines: DataFrame, order_headers: DataFrame,
 def abc_frame(stats: DataFrame, limits: tuple[float, float] = ABC_LIMITS) -> DataFrame:
     """Revenue share, rank, cumulative share and ABC class per product."""
     total = stats.agg(F.sum("revenue").cast("double").alias("_total"))
-    shares = (stats.crossJoin(F.broadcast(total))
+    shares = (with_scalars(stats, total)
               .withColumn("revenue_share",
                           F.try_divide(F.col("revenue").cast("double") * 100.0, F.col("_total")))
               .drop("_total"))
@@ -139,7 +140,7 @@ def abc_frame(stats: DataFrame, limits: tuple[float, float] = ABC_LIMITS) -> Dat
         shares, [F.col("revenue_share").desc(), F.col("productCode").asc()],
         "revenue_share", rank_col="rank", running_col="cumulative_share")
     a, b = limits
-    return (ranked.crossJoin(F.broadcast(n))
+    return (with_scalars(ranked, n)
             .withColumn("item_share", F.col("rank") * 100.0 / F.col("_n"))
             .withColumn("abc_class",
                         F.when(F.col("cumulative_share") <= a, "A")
@@ -380,14 +381,16 @@ def warehouse_reassignment(spark: SparkSession, base_dir: str,
 def _capacity_rows(warehouses: DataFrame, original: DataFrame, proposed: DataFrame) -> DataFrame:
     """One row per warehouse with original/proposed stock (0 when none) and capacities.
 
-    The per-warehouse aggregates are first cut to the known warehouses (a fixed,
-    tiny table), so their broadcast has a proven bound.
+    The per-warehouse aggregates are first cut to the known warehouses, so the
+    row count of the warehouse table bounds them all; they are broadcast when
+    that count is small.
     """
+    hint = F.broadcast if fits_broadcast(warehouses) else (lambda df: df)
     w = known_warehouses(warehouses)
-    original = original.join(F.broadcast(w.select("warehouseCode")), "warehouseCode", "left_semi")
-    proposed = proposed.join(F.broadcast(w.select("warehouseName")), "warehouseName", "left_semi")
-    out = (w.join(F.broadcast(original), "warehouseCode", "left")
-           .join(F.broadcast(proposed), "warehouseName", "left")
+    original = original.join(hint(w.select("warehouseCode")), "warehouseCode", "left_semi")
+    proposed = proposed.join(hint(w.select("warehouseName")), "warehouseName", "left_semi")
+    out = (w.join(hint(original), "warehouseCode", "left")
+           .join(hint(proposed), "warehouseName", "left")
            .withColumn("original_stock", F.coalesce("original_stock", F.lit(0)).cast("bigint"))
            .withColumn("proposed_stock", F.coalesce("proposed_stock", F.lit(0)).cast("bigint")))
     return out.select(

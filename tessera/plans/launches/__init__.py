@@ -6,7 +6,8 @@ fixed tables (rockets, launch pads) and from fetched API objects (payloads and
 cores, one JSON body per fetch).  The enriched launch table is the base of
 labels, rates, counts, map markers and dashboard data.
 
-Scale notes: the fixed lookup tables (4 rockets, 6 launch pads) are broadcast;
+Scale notes: the fixed lookup tables (4 rockets, 6 launch pads) are broadcast
+after a row-count check;
 the API-object lookup grows with the data and is joined by a regular join
 (adaptive execution broadcasts it only when its measured size is small).
 Flight numbers are assigned with the distributed ranking operator rather than
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.columns import arc_km, landing_outcome_text
 from tessera.operators import upsert
+from tessera.operators.broadcast import broadcast_if_small, with_scalars
 from tessera.operators.dedupe import latest_per_key
 from tessera.operators.ordering import rank_small, ranked
 from tessera.session import job_path
@@ -96,12 +98,12 @@ def launch_date(date_utc: Column) -> Column:
 def enrich(launches: DataFrame, rockets: DataFrame, launchpads: DataFrame, objects: DataFrame,
            cut: str = DEFAULT_CUT, rocket: str = DEFAULT_ROCKET) -> DataFrame:
     """Flat launch table of single-core, single-payload launches of one rocket up to ``cut``."""
-    rocket_names = F.broadcast(rockets.select(F.col("rocket_id").alias("rocket"),
-                                              F.col("name").alias("BoosterVersion")))
-    pads = F.broadcast(launchpads.select(F.col("launchpad_id").alias("launchpad"),
-                                         F.col("name").alias("LaunchSite"),
-                                         F.col("longitude").alias("Longitude"),
-                                         F.col("latitude").alias("Latitude")))
+    rocket_names = broadcast_if_small(rockets.select(F.col("rocket_id").alias("rocket"),
+                                                     F.col("name").alias("BoosterVersion")))
+    pads = broadcast_if_small(launchpads.select(F.col("launchpad_id").alias("launchpad"),
+                                                F.col("name").alias("LaunchSite"),
+                                                F.col("longitude").alias("Longitude"),
+                                                F.col("latitude").alias("Latitude")))
     payloads = objects.filter(F.col("endpoint") == "payloads").select(
         F.col("object_id").alias("payload_id"), F.col("mass_kg").alias("PayloadMass"),
         F.col("orbit").alias("Orbit"))
@@ -127,7 +129,7 @@ def enrich(launches: DataFrame, rockets: DataFrame, launchpads: DataFrame, objec
             .join(cores, "core_id", "left"))
     numbered = ranked(kept, [F.col("Date").asc(), F.col("id").asc()], rank_col="FlightNumber")
     mean_mass = numbered.agg(F.avg("PayloadMass").alias("_mean_mass"))
-    return (numbered.crossJoin(F.broadcast(mean_mass))
+    return (with_scalars(numbered, mean_mass)
             .withColumn("PayloadMass", F.coalesce(F.col("PayloadMass"), F.col("_mean_mass")))
             .select(*ENRICHED_COLUMNS))
 
@@ -244,8 +246,8 @@ def launch_markers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marker rows: every labelled launch at its site's coordinates, coloured by class.
 
     A site's coordinates are those of its launch with the smallest flight
-    number; sites come from the fixed launch-pad table, so the per-site frame
-    is tiny and broadcast.
+    number; sites come from the launch-pad table, so the per-site frame has
+    at most as many rows as that table and is broadcast when it is small.
     """
     labelled = labelled_launches(spark, base_dir)
     site_xy = (labelled.filter(F.col("LaunchSite").isNotNull())
@@ -254,7 +256,8 @@ def launch_markers(spark: SparkSession, base_dir: str) -> DataFrame:
                .select("LaunchSite", F.col("_first.Latitude").alias("Latitude"),
                        F.col("_first.Longitude").alias("Longitude")))
     return (labelled.select("FlightNumber", "LaunchSite", "Class")
-            .join(F.broadcast(site_xy), "LaunchSite", "left")
+            .join(broadcast_if_small(site_xy, bound=read_table(spark, base_dir, "launchpads")),
+                  "LaunchSite", "left")
             .select("FlightNumber", "LaunchSite", "Latitude", "Longitude", "Class",
                     F.when(F.col("Class") == 1, "green").otherwise("red").alias("marker_color")))
 
@@ -287,7 +290,7 @@ def dashboard_success_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
                 .groupBy("LaunchSite").agg(F.count(F.lit(1)).alias("launches"),
                                            F.sum("Class").cast("bigint").alias("successes")))
     total = per_site.agg(F.sum("successes").alias("_all"))
-    return (per_site.crossJoin(F.broadcast(total))
+    return (with_scalars(per_site, total)
             .select("LaunchSite", "launches", "successes",
                     F.try_divide(F.col("successes") * 100.0, F.col("_all").cast("double")).alias("share")))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.broadcast import with_scalars
 from tessera.operators.dedupe import latest_per_key
 from tessera.operators.ordering import rank_small
 from tessera.operators.quantiles import exact_percentiles
@@ -226,7 +227,7 @@ def _duplicate_summary(df: DataFrame, id_col: str, source: str) -> DataFrame:
     ids = per_id.agg(F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("distinct_ids"),
                      F.count_if(F.col("_c") > 1).alias("repeated_ids"))
     whole = df.groupBy(*df.columns).count().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return ids.crossJoin(whole).select(
+    return with_scalars(ids, whole).select(
         F.lit(source).alias("source"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.col("distinct_ids").cast("bigint").alias("distinct_ids"),
