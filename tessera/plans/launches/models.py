@@ -33,6 +33,9 @@ FOLDS = 10
 FOLD_SEED = 7
 # Model fits submitted at once during cross-validation.
 PARALLEL_FITS = 8
+# Training rows per partition of the cached cross-validation input (dense
+# vectors of a few hundred doubles: about 128 MB per partition).
+ROWS_PER_PARTITION = 30_000
 LOGISTIC_C = [0.01, 0.1, 1.0]
 SVM_C = [float(c) for c in np.logspace(-3, 3, 5)]
 TREE_DEPTHS = [2, 4, 8, 16]
@@ -53,6 +56,16 @@ def _fold(df: DataFrame) -> DataFrame:
     return df.withColumn("fold", F.pmod(F.xxhash64("FlightNumber", F.lit(FOLD_SEED)), F.lit(FOLDS)).cast("int"))
 
 
+def _sized(df: DataFrame, n_rows: int) -> DataFrame:
+    """``df`` in as many partitions as its rows need at ``ROWS_PER_PARTITION``.
+
+    Every solver iteration runs one task per partition, so a small training
+    set spread over many partitions pays task overhead for nothing, while a
+    large one keeps one partition per ~128 MB of dense feature rows.
+    """
+    return df.repartition(max(1, -(-n_rows // ROWS_PER_PARTITION)))
+
+
 def _accuracy(pred: DataFrame) -> float | None:
     r = pred.agg(F.avg((F.col("prediction").cast("int") == F.col("Class")).cast("double"))).first()[0]
     return r
@@ -139,7 +152,7 @@ def _cross_validate(spark, base_dir, method, estimator, grid, describe):
     each fold is a filter over that cache.
     """
     train, test, n = _train_test(spark, base_dir)
-    train = train.cache()
+    train = _sized(train, n).cache()
     est = estimator(n)
     maps = grid(est, n)
 
