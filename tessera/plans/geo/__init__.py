@@ -1,36 +1,117 @@
 """Distances from launch pads to nearby landmarks.
 
-Launch pads are a small fixed table, so the pad side is broadcast and every
-landmark is compared with every pad inside the landmark scan: the work grows
-linearly with the landmark table and nothing but landmarks is shuffled.  The
-nearest landmark per (pad, kind) is a ``min(struct(distance, id, name))``
-aggregate, combined map-side.
+Two exact plans give the same rows:
+
+* **Scan** (the pad table is small): the pad side is broadcast after a
+  row-count check and every landmark is compared with every pad inside the
+  landmark scan, so the work grows linearly with the landmark table and only
+  one row per (pad, kind) per task is shuffled.
+* **Cells** (the pad table is large): pads and landmarks are placed on the
+  unit sphere as 3-d points and bucketed into cubes.  Each pad is matched by
+  an equi-join only with landmarks in the 27 cubes around its own; a match is
+  final once its chord is shorter than the cube side, because any landmark
+  outside those cubes is at least one side away.  Unresolved pads retry with
+  cubes twice as large, until one level holds the whole sphere.  No pad is
+  ever paired with every landmark unless no landmark lies near it.
+
+The nearest landmark per (pad, kind) is a ``min(struct(distance, id, name))``
+aggregate, combined map-side; ties go to the smaller landmark id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import haversine_km
-from tessera.operators.broadcast import broadcast_if_small
+from tessera.operators.broadcast import MAX_BROADCAST_ROWS, fits_broadcast
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources import read_table
 
+# Cube side (chord length on the unit sphere) of the finest cell level:
+# about 12 km on the Earth.  Each further level doubles it.
+FINEST_CELL = 1.0 / 512
+_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
+_PAD_COLS = ["launchpad_id", "pad_name", "pad_lat", "pad_lon"]
 
-def nearest_landmarks(pads: DataFrame, landmarks: DataFrame) -> DataFrame:
-    """Per (pad, landmark kind): the nearest landmark (ties: smaller id) and its distance."""
-    p = broadcast_if_small(pads.select("launchpad_id", F.col("name").alias("pad_name"),
-                                F.col("latitude").alias("pad_lat"), F.col("longitude").alias("pad_lon")))
-    pairs = landmarks.join(p, how="inner", on=F.lit(True)).select(
-        "launchpad_id", "pad_name", "kind",
-        F.struct(haversine_km("pad_lat", "pad_lon", "latitude", "longitude").alias("distance_km"),
-                 F.col("landmark_id"), F.col("name").alias("landmark_name")).alias("c"))
-    best = pairs.groupBy("launchpad_id", "pad_name", "kind").agg(F.min("c").alias("c"))
+
+def _unit_xyz(lat: Column, lon: Column, prefix: str) -> list[Column]:
+    phi, lmb = F.radians(lat), F.radians(lon)
+    return [(F.cos(phi) * F.cos(lmb)).alias(f"{prefix}x"), (F.cos(phi) * F.sin(lmb)).alias(f"{prefix}y"),
+            F.sin(phi).alias(f"{prefix}z")]
+
+
+def _pad_frame(pads: DataFrame) -> DataFrame:
+    return pads.select("launchpad_id", F.col("name").alias("pad_name"),
+                       F.col("latitude").alias("pad_lat"), F.col("longitude").alias("pad_lon"))
+
+
+def _candidate(pairs: DataFrame, *extra: Column) -> Column:
+    return F.struct(haversine_km("pad_lat", "pad_lon", "latitude", "longitude").alias("distance_km"),
+                    F.col("landmark_id"), F.col("name").alias("landmark_name"), *extra).alias("c")
+
+
+def _flatten(best: DataFrame) -> DataFrame:
     return best.select("launchpad_id", "pad_name", "kind", F.col("c.landmark_id").alias("landmark_id"),
                        F.col("c.landmark_name").alias("landmark_name"),
                        F.col("c.distance_km").alias("distance_km"))
 
 
+def _nearest_by_scan(pads: DataFrame, landmarks: DataFrame) -> DataFrame:
+    pairs = landmarks.join(F.broadcast(pads), how="inner", on=F.lit(True))
+    return _flatten(pairs.groupBy("launchpad_id", "pad_name", "kind").agg(F.min(_candidate(pairs)).alias("c")))
+
+
+def _nearest_by_cells(pads: DataFrame, landmarks: DataFrame) -> DataFrame:
+    spark = pads.sparkSession
+    ensure_checkpoint_dir(spark)
+    kinds = landmarks.select("kind").distinct().count()
+    marks = landmarks.select("kind", "landmark_id", "name", "latitude", "longitude",
+                             *_unit_xyz(F.col("latitude"), F.col("longitude"), "l"))
+    todo = pads.select(*_PAD_COLS, *_unit_xyz(F.col("pad_lat"), F.col("pad_lon"), "p")).filter(
+        F.col("px").isNotNull() & F.col("py").isNotNull() & F.col("pz").isNotNull())
+    found = None
+    side = FINEST_CELL
+    while True:
+        whole_sphere = side >= 2.0
+        around = F.explode(F.array(*[F.struct(
+            (F.floor(F.col("px") / side) + dx).alias("cx"), (F.floor(F.col("py") / side) + dy).alias("cy"),
+            (F.floor(F.col("pz") / side) + dz).alias("cz")) for dx, dy, dz in _OFFSETS]))
+        pad_cells = todo.select(*_PAD_COLS, "px", "py", "pz", around.alias("cell")).select(
+            *_PAD_COLS, "px", "py", "pz", "cell.*")
+        mark_cells = marks.select("kind", "landmark_id", "name", "latitude", "longitude", "lx", "ly", "lz",
+                                  F.floor(F.col("lx") / side).alias("cx"), F.floor(F.col("ly") / side).alias("cy"),
+                                  F.floor(F.col("lz") / side).alias("cz"))
+        pairs = pad_cells.join(mark_cells, ["cx", "cy", "cz"])
+        chord = F.sqrt(F.pow(F.col("px") - F.col("lx"), 2) + F.pow(F.col("py") - F.col("ly"), 2)
+                       + F.pow(F.col("pz") - F.col("lz"), 2)).alias("chord")
+        best = pairs.groupBy("launchpad_id", "pad_name", "kind").agg(F.min(_candidate(pairs, chord)).alias("c"))
+        # A match is final when nothing outside the 27 cubes can be as close.
+        settled = best if whole_sphere else best.filter(F.col("c.chord") < F.lit(side * (1 - 1e-9)))
+        if found is not None:
+            settled = settled.join(found.select("launchpad_id", "kind"), ["launchpad_id", "kind"], "left_anti")
+        found = (settled if found is None else found.unionByName(settled)).checkpoint()
+        if whole_sphere:
+            break
+        complete = found.groupBy("launchpad_id").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") == kinds)
+        todo = todo.join(complete.select("launchpad_id"), "launchpad_id", "left_anti").checkpoint()
+        if todo.isEmpty():
+            break
+        side *= 2
+    return _flatten(found)
+
+
+def nearest_landmarks(pads: DataFrame, landmarks: DataFrame,
+                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Per (pad, landmark kind): the nearest landmark (ties: smaller id) and its distance."""
+    p = _pad_frame(pads)
+    if fits_broadcast(p, max_broadcast_rows):
+        return _nearest_by_scan(p, landmarks)
+    return _nearest_by_cells(p, landmarks)
+
+
 def launch_site_proximity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest coastline, railway, highway and city for each launch pad, in km."""
     return nearest_landmarks(read_table(spark, base_dir, "launchpads"),

@@ -167,3 +167,41 @@ def test_schema_profile_lists_declared_types(spark, sf):
     rows = profiles.schema_profile(spark, sf, table="trips_new").orderBy("position").collect()
     assert [r["column"] for r in rows][:3] == ["ride_id", "rideable_type", "started_at"]
     assert rows[2]["data_type"] == "timestamp_ntz"
+
+
+def _sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0], str(r[2])))
+
+
+def _assert_same(a, b):
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:5] == y[:5] and abs(x[5] - y[5]) < 1e-9, (x, y)
+
+
+def test_cell_search_equals_full_scan(spark, sf):
+    pads = read_table(spark, sf, "launchpads")
+    marks = read_table(spark, sf, "landmarks")
+    scan = geo.nearest_landmarks(pads, marks)
+    cells = geo.nearest_landmarks(pads, marks, max_broadcast_rows=0)
+    _assert_same(_sorted_rows(cells), _sorted_rows(scan))
+
+
+def test_cell_search_near_poles_and_date_line(spark):
+    # Made-up points for the test: pads at a pole, on both sides of the date
+    # line, and one far from every landmark; landmarks of two kinds, one kind
+    # only on the other side of the globe.
+    pads = spark.createDataFrame(
+        [("n", "North", 89.99, 10.0), ("e", "East", 0.5, 179.99), ("w", "West", -0.5, -179.99),
+         ("far", "Far", -60.0, 60.0)],
+        "launchpad_id string, name string, latitude double, longitude double")
+    marks = spark.createDataFrame(
+        [(1, "city", "c1", 89.98, -170.0), (2, "city", "c2", 0.4, -179.98), (3, "city", "c3", 10.0, 10.0),
+         (4, "rail", "r1", -0.4, 179.995), (5, "rail", "r2", 45.0, -100.0), (6, "city", "c4", 0.4, -179.98)],
+        "landmark_id long, kind string, name string, latitude double, longitude double")
+    scan = _sorted_rows(geo.nearest_landmarks(pads, marks))
+    cells = _sorted_rows(geo.nearest_landmarks(pads, marks, max_broadcast_rows=0))
+    assert len(scan) == 8
+    _assert_same(cells, scan)
+    by_key = {(r[0], r[2]): r for r in cells}
+    assert by_key[("e", "city")][3] == 2 and by_key[("w", "rail")][3] == 4
