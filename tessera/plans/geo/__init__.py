@@ -48,23 +48,31 @@ def _pad_frame(pads: DataFrame) -> DataFrame:
                        F.col("latitude").alias("pad_lat"), F.col("longitude").alias("pad_lon"))
 
 
+_POINTS = ["pad_latitude", "pad_longitude", "landmark_latitude", "landmark_longitude"]
+
+
 def _candidate(pairs: DataFrame, *extra: Column) -> Column:
     return F.struct(haversine_km("pad_lat", "pad_lon", "latitude", "longitude").alias("distance_km"),
-                    F.col("landmark_id"), F.col("name").alias("landmark_name"), *extra).alias("c")
+                    F.col("landmark_id"), F.col("name").alias("landmark_name"),
+                    F.col("pad_lat").alias("pad_latitude"), F.col("pad_lon").alias("pad_longitude"),
+                    F.col("latitude").alias("landmark_latitude"), F.col("longitude").alias("landmark_longitude"),
+                    *extra).alias("c")
 
 
-def _flatten(best: DataFrame) -> DataFrame:
+def _flatten(best: DataFrame, points: bool) -> DataFrame:
     return best.select("launchpad_id", "pad_name", "kind", F.col("c.landmark_id").alias("landmark_id"),
                        F.col("c.landmark_name").alias("landmark_name"),
+                       *[F.col(f"c.{p}").alias(p) for p in (_POINTS if points else [])],
                        F.col("c.distance_km").alias("distance_km"))
 
 
-def _nearest_by_scan(pads: DataFrame, landmarks: DataFrame) -> DataFrame:
+def _nearest_by_scan(pads: DataFrame, landmarks: DataFrame, points: bool) -> DataFrame:
     pairs = landmarks.join(F.broadcast(pads), how="inner", on=F.lit(True))
-    return _flatten(pairs.groupBy("launchpad_id", "pad_name", "kind").agg(F.min(_candidate(pairs)).alias("c")))
+    best = pairs.groupBy("launchpad_id", "pad_name", "kind").agg(F.min(_candidate(pairs)).alias("c"))
+    return _flatten(best, points)
 
 
-def _nearest_by_cells(pads: DataFrame, landmarks: DataFrame) -> DataFrame:
+def _nearest_by_cells(pads: DataFrame, landmarks: DataFrame, points: bool) -> DataFrame:
     spark = pads.sparkSession
     ensure_checkpoint_dir(spark)
     kinds = landmarks.select("kind").distinct().count()
@@ -100,19 +108,34 @@ def _nearest_by_cells(pads: DataFrame, landmarks: DataFrame) -> DataFrame:
         if todo.isEmpty():
             break
         side *= 2
-    return _flatten(found)
+    return _flatten(found, points)
 
 
 def nearest_landmarks(pads: DataFrame, landmarks: DataFrame,
-                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Per (pad, landmark kind): the nearest landmark (ties: smaller id) and its distance."""
+                      max_broadcast_rows: int = MAX_BROADCAST_ROWS, points: bool = False) -> DataFrame:
+    """Per (pad, landmark kind): the nearest landmark (ties: smaller id) and its distance.
+
+    With ``points`` the rows also carry both end points' coordinates.
+    """
     p = _pad_frame(pads)
     if fits_broadcast(p, max_broadcast_rows):
-        return _nearest_by_scan(p, landmarks)
-    return _nearest_by_cells(p, landmarks)
+        return _nearest_by_scan(p, landmarks, points)
+    return _nearest_by_cells(p, landmarks, points)
 
 
 def launch_site_proximity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest coastline, railway, highway and city for each launch pad, in km."""
     return nearest_landmarks(read_table(spark, base_dir, "launchpads"),
                              read_table(spark, base_dir, "landmarks"))
+
+
+def pad_landmark_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map line rows: each pad joined to its nearest landmark of each kind, with a distance label.
+
+    The two end points are the pad's and the landmark's coordinates; the label
+    is the distance with two decimals, right-aligned in ten characters, then
+    ``KM``, as drawn next to the line.
+    """
+    nearest = nearest_landmarks(read_table(spark, base_dir, "launchpads"),
+                                read_table(spark, base_dir, "landmarks"), points=True)
+    return nearest.withColumn("distance_label", F.format_string("%10.2f KM", F.col("distance_km")))

@@ -205,3 +205,17 @@ def test_cell_search_near_poles_and_date_line(spark):
     _assert_same(cells, scan)
     by_key = {(r[0], r[2]): r for r in cells}
     assert by_key[("e", "city")][3] == 2 and by_key[("w", "rail")][3] == 4
+
+
+def test_landmark_lines_match_reference_sql(spark, sf, duck):
+    assert_same_rows(geo.pad_landmark_lines(spark, sf), duck,
+                     reference_sql("tessera.plans.geo", "pad_landmark_lines"), ["launchpad_id", "kind"])
+
+
+def test_landmark_line_labels_and_end_points(spark, sf):
+    lines = geo.pad_landmark_lines(spark, sf).collect()
+    near = {(r["launchpad_id"], r["kind"]): r for r in geo.launch_site_proximity(spark, sf).collect()}
+    assert len(lines) == len(near)
+    for r in lines:
+        assert r["distance_label"] == "{:10.2f} KM".format(r["distance_km"])
+        assert near[(r["launchpad_id"], r["kind"])]["landmark_id"] == r["landmark_id"]
