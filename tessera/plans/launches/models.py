@@ -137,12 +137,18 @@ def knn_confusion_matrix(spark: SparkSession, base_dir: str, k: int = 5, p: int
 
 def _grid_rows(spark: SparkSession, method: str, params: list[str], scores: list[float],
                test_accuracy: float | None) -> DataFrame:
-    best = int(np.argmax(scores)) if scores else -1
-    rows = [(method, p, float(s), i == best, test_accuracy if i == best else None)
+    best = _best_index(scores)
+    rows = [(method, p, None if s is None else float(s), i == best, test_accuracy if i == best else None)
             for i, (p, s) in enumerate(zip(params, scores))]
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
+def _best_index(scores: list[float | None]) -> int:
+    """Position of the highest score (first on ties), or -1 when no score exists."""
+    known = [(s, -i) for i, s in enumerate(scores) if s is not None]
+    return -max(known)[1] if known else -1
+
+
 def _cross_validate(spark, base_dir, method, estimator, grid, describe):
     """Fit every grid point on 10 hash folds; ``describe`` names a point from its position and map.
 
@@ -163,14 +169,18 @@ def _cross_validate(spark, base_dir, method, estimator, grid, describe):
         model = est.fit(train.filter(F.col("fold") != fold), maps[i])
         return i, _accuracy(model.transform(train.filter(F.col("fold") == fold)))
 
-    tasks = list(itertools.product(range(FOLDS), range(len(maps))))
+    # Folds that hold validation rows (all ten unless the training set is tiny);
+    # a fold needs rows outside it to train on as well.
+    folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
+    tasks = list(itertools.product(folds, range(len(maps)))) if len(folds) > 1 else []
     totals = [0.0] * len(maps)
-    with ThreadPool(min(PARALLEL_FITS, len(tasks))) as pool:
-        for i, score in pool.imap_unordered(inheritable_thread_target(spark)(fit_fold), tasks):
-            totals[i] += score
-    scores = [t / FOLDS for t in totals]
-    best = est.fit(train, maps[int(np.argmax(scores))])
-    test_acc = _accuracy(best.transform(test))
+    if tasks:
+        with ThreadPool(min(PARALLEL_FITS, len(tasks))) as pool:
+            for i, score in pool.imap_unordered(inheritable_thread_target(spark)(fit_fold), tasks):
+                totals[i] += score
+    scores = [t / len(folds) if tasks else None for t in totals]
+    best_i = _best_index(scores)
+    test_acc = _accuracy(est.fit(train, maps[best_i]).transform(test)) if best_i >= 0 else None
     train.unpersist()
     params = [describe(i, m) for i, m in enumerate(maps)]
     return _grid_rows(spark, method, params, scores, test_acc)
@@ -243,7 +253,10 @@ def knn_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
             scores.append(acc)
             params.append(f"n_neighbors={k},p={p}")
         neigh.unpersist()
-    best_k, best_p = list(itertools.product(KNN_P, KNN_K))[int(np.argmax(scores))][::-1]
+    best_i = _best_index(scores)
+    if best_i < 0:
+        return _grid_rows(spark, "knn", params, scores, None)
+    best_p, best_k = list(itertools.product(KNN_P, KNN_K))[best_i]
     test_pred = knn_landing_classifier(spark, base_dir, best_k, best_p)
     return _grid_rows(spark, "knn", params, scores, _accuracy(test_pred))
 
