@@ -71,8 +71,10 @@ def _accuracy(pred: DataFrame) -> float | None:
     return r
 
 
-def _train_test(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, int]:
-    data = model_input(spark, base_dir).withColumn("label", F.col("Class").cast("double"))
+def _train_test(spark: SparkSession, base_dir: str,
+                data: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
+    data = (data if data is not None else model_input(spark, base_dir)).withColumn(
+        "label", F.col("Class").cast("double"))
     train = _fold(data.filter(F.col("split") == "train"))
     test = data.filter(F.col("split") == "test")
     return train, test, train.count()
@@ -95,16 +97,17 @@ def logistic_landing_classifier(spark: SparkSession, base_dir: str, c: float = 1
         (prob >= 0.5).cast("int").alias("prediction"))
 
 
-def _knn_frames(spark: SparkSession, base_dir: str):
-    data = model_input(spark, base_dir)
+def _knn_frames(spark: SparkSession, base_dir: str, data: DataFrame | None = None):
+    data = data if data is not None else model_input(spark, base_dir)
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
     return train, test
 
 
-def knn_landing_classifier(spark: SparkSession, base_dir: str, k: int = 5, p: int = 2) -> DataFrame:
+def knn_landing_classifier(spark: SparkSession, base_dir: str, k: int = 5, p: int = 2,
+                           data: DataFrame | None = None) -> DataFrame:
     """Majority vote of the k nearest training launches for each test launch."""
-    train, test = _knn_frames(spark, base_dir)
+    train, test = _knn_frames(spark, base_dir, data)
     queries = test.select(F.lit(0).cast("long").alias("group"), F.col("FlightNumber").cast("long").alias("qid"), "vec")
     refs = train.select(F.lit(0).cast("long").alias("group"), F.col("FlightNumber").cast("long").alias("rid"),
                         F.col("Class").alias("label"), "vec")
@@ -149,7 +152,7 @@ def _best_index(scores: list[float | None]) -> int:
     return -max(known)[1] if known else -1
 
 
-def _cross_validate(spark, base_dir, method, estimator, grid, describe):
+def _cross_validate(spark, base_dir, method, estimator, grid, describe, data=None):
     """Fit every grid point on 10 hash folds; ``describe`` names a point from its position and map.
 
     All fold × grid fits are submitted together from a thread pool, so the
@@ -157,7 +160,7 @@ def _cross_validate(spark, base_dir, method, estimator, grid, describe):
     the slowest fit of each fold in turn.  The training rows are cached once;
     each fold is a filter over that cache.
     """
-    train, test, n = _train_test(spark, base_dir)
+    train, test, n = _train_test(spark, base_dir, data)
     train = _sized(train, n).cache()
     est = estimator(n)
     maps = grid(est, n)
@@ -186,16 +189,16 @@ def _cross_validate(spark, base_dir, method, estimator, grid, describe):
     return _grid_rows(spark, method, params, scores, test_acc)
 
 
-def logistic_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def logistic_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None = None) -> DataFrame:
     """10-fold CV accuracy of logistic regression over C; test accuracy of the best C."""
     def grid(est, n):
         fold_n = n * (FOLDS - 1) / FOLDS
         return ParamGridBuilder().addGrid(est.regParam, [1.0 / (c * fold_n) for c in LOGISTIC_C]).build()
     return _cross_validate(spark, base_dir, "logistic_regression", lambda n: logistic_model(1.0, n), grid,
-                           lambda i, m: f"C={LOGISTIC_C[i]:g}")
+                           lambda i, m: f"C={LOGISTIC_C[i]:g}", data)
 
 
-def svm_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def svm_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None = None) -> DataFrame:
     """10-fold CV accuracy of a linear SVM over C; test accuracy of the best C."""
     def estimator(n):
         return LinearSVC(featuresCol="features", labelCol="label", maxIter=100, standardization=False)
@@ -204,10 +207,10 @@ def svm_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
         fold_n = n * (FOLDS - 1) / FOLDS
         return ParamGridBuilder().addGrid(est.regParam, [1.0 / (c * fold_n) for c in SVM_C]).build()
     return _cross_validate(spark, base_dir, "linear_svm", estimator, grid,
-                           lambda i, m: f"kernel=linear,C={SVM_C[i]:.4g}")
+                           lambda i, m: f"kernel=linear,C={SVM_C[i]:.4g}", data)
 
 
-def decision_tree_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def decision_tree_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None = None) -> DataFrame:
     """10-fold CV accuracy of a single tree over criterion, depth, feature subset and leaf size."""
     def estimator(n):
         return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=1,
@@ -222,17 +225,17 @@ def decision_tree_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
         d = {k.name: v for k, v in m.items()}
         return (f"criterion={d['impurity']},max_depth={d['maxDepth']},"
                 f"max_features={d['featureSubsetStrategy']},min_samples_leaf={d['minInstancesPerNode']}")
-    return _cross_validate(spark, base_dir, "decision_tree", estimator, grid, describe)
+    return _cross_validate(spark, base_dir, "decision_tree", estimator, grid, describe, data)
 
 
-def knn_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def knn_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None = None) -> DataFrame:
     """10-fold CV accuracy of k-NN over k = 1..10 and p in {1, 2}; test accuracy of the best.
 
     One neighbour search per distance power answers every fold and every k:
     each training row is copied into the nine fold groups it trains, and the
     ten nearest neighbours give the votes of every k by prefix.
     """
-    train, test = _knn_frames(spark, base_dir)
+    train, test = _knn_frames(spark, base_dir, data)
     train = _fold(train)
     folds = F.array(*[F.lit(f) for f in range(FOLDS)])
     queries = train.select(F.col("fold").cast("long").alias("group"),
@@ -257,16 +260,23 @@ def knn_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     if best_i < 0:
         return _grid_rows(spark, "knn", params, scores, None)
     best_p, best_k = list(itertools.product(KNN_P, KNN_K))[best_i]
-    test_pred = knn_landing_classifier(spark, base_dir, best_k, best_p)
+    test_pred = knn_landing_classifier(spark, base_dir, best_k, best_p, data)
     return _grid_rows(spark, "knn", params, scores, _accuracy(test_pred))
 
 
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Best setting of each tuned classifier with CV and test accuracy, best method first."""
+    """Best setting of each tuned classifier with CV and test accuracy, best method first.
+
+    The model input is built once and shared by the four searches.  They run
+    one after another: each already keeps ``PARALLEL_FITS`` fits in flight,
+    and running them side by side was measured slower (more fits competing
+    for the same scheduler).
+    """
+    data = model_input(spark, base_dir)
     searches = [logistic_grid_search, svm_grid_search, decision_tree_grid_search, knn_grid_search]
     best = None
     for search in searches:
-        rows = search(spark, base_dir).filter("is_best").drop("is_best")
+        rows = search(spark, base_dir, data).filter("is_best").drop("is_best")
         best = rows if best is None else best.unionByName(rows)
     order = [F.col("test_accuracy").desc_nulls_last(), F.col("cv_accuracy").desc(), F.col("method").asc()]
     return rank_small(best, order).select("rank", "method", "params", "cv_accuracy", "test_accuracy")
