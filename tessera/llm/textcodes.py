@@ -38,7 +38,7 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(31))
 
 
-def _piece_codes(data: bytes) -> np.ndarray:
+def _piece_codes(data: bytes, head: int, tail: int) -> np.ndarray:
     global _up, _down
     if len(data) > len(_up):
         size = 1 << len(data).bit_length()
@@ -48,25 +48,31 @@ def _piece_codes(data: bytes) -> np.ndarray:
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     if not len(starts):
         return np.empty(0, np.uint64)
+    if head:
+        ends = np.minimum(ends, starts + head)
+    if tail:
+        starts = np.maximum(starts, ends - tail)
     sums = np.zeros(len(chars) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[chars] * _up[: len(chars)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _down[starts])
 
 
-def word_codes(data: bytes) -> np.ndarray:
+def word_codes(data: bytes, head: int = 0, tail: int = 0) -> np.ndarray:
     """One code for each word of a UTF-8 text, in order.
 
+    With ``head`` or ``tail``, it is the code of the word's first or last bytes.
+
     Long texts are taken in pieces that end at white space, so memory beyond
     the result is bounded by the piece and the longest word.
     """
     if len(data) <= _PIECE:
-        return _piece_codes(data)
+        return _piece_codes(data, head, tail)
     out, at = [], 0
     while at < len(data):
         end = at + _PIECE
         while end < len(data) and data[end] != 32 and not 9 <= data[end] <= 13:
             end += 1
-        out.append(_piece_codes(data[at:end]))
+        out.append(_piece_codes(data[at:end], head, tail))
         at = end
     return np.concatenate(out)
 
