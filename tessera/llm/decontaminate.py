@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,33 @@ class _Index:
                 yield self.ids[i], len(own), shared
 
 
+def _blocks(benchmark: DataFrame, items_at_once: int) -> Iterator[list[tuple[int, bytes]]]:
+    """The items in blocks small enough to be sent to every task; one empty block if there are none."""
+    block: list[tuple[int, bytes]] = []
+    for row in benchmark.select("item_id", "text").toLocalIterator():
+        if len(block) == items_at_once:
+            yield block
+            block = []
+        block.append((row[0], (row[1] or "").encode()))
+    yield block
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that hold no item of ``benchmark`` (see :func:`find_leaks`)."""
+    def kept(rows: DataFrame, block: list[tuple[int, bytes]]) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = _Index(block)
+            for batch in batches:
+                yield batch.filter(pa.array([next(index.search(shingle_set(data.lower(), WIDTH)), None) is None
+                                             for data in text_bytes(batch["text"])], pa.bool_()))
+
+        return rows.mapInArrow(keep, docs.schema)
+
+    for block in _blocks(benchmark, items_at_once):
+        docs = kept(docs, block)
+    return docs
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """One row for each document and each item it holds: ``doc_id``, ``item_id``, ``n_shingles``, ``n_shared``, ``containment``.
 
@@ -92,13 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS
 
         return docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, n_shingles long, n_shared long")
 
-    found, block = None, []
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        block.append((row[0], (row[1] or "").encode()))
-        if len(block) == items_at_once:
-            found, block = searched(block) if found is None else found.union(searched(block)), []
-    if block or found is None:
-        found = searched(block) if found is None else found.union(searched(block))
+    found = reduce(DataFrame.union, map(searched, _blocks(benchmark, items_at_once)))
     return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
 
 

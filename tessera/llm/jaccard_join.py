@@ -182,6 +182,16 @@ def jaccard_components(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) ->
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, without near duplicates.
+
+    The document with the smallest doc_id of each component stays, as one row; rows without doc_id all stay.
+    """
+    firsts = jaccard_components(docs).filter("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(firsts, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return kept.union(docs.filter("doc_id is null"))
+
+
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate class of every document of the table ``documents``."""
     return jaccard_components(spark.read.parquet(f"{base_dir}/documents.parquet"))

@@ -109,15 +109,16 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     Where a line of words is cut inside a document, that document's first
     words enter as a row of their own, joined by single blanks.
     """
-    keep = tuple(c for c in docs.columns if c not in ("doc_id", "source"))
-    mix = mix_documents(docs.select("doc_id", "source", *keep), seed, keep)
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)), 1, F.col("part").cast("int")), " ")
-    rows = F.concat(F.array_repeat(F.lit(False), F.col("copies").cast("int")), F.when(F.col("part") > 0, F.array(F.lit(True))).otherwise(
-        F.array().cast("array<boolean>")))
-    out = mix.withColumn("is_cut", F.explode(rows)).withColumn("text", F.when(F.col("is_cut"), cut).otherwise(F.col("text")))
+    mix = mix_documents(docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("document")), seed, ("document",))
+    rows = F.concat(F.array_repeat(F.lit(False), F.col("copies").cast("int")),
+                    F.array_repeat(F.lit(True), F.when(F.col("part") > 0, 1).otherwise(0)))
+    words = F.regexp_extract_all("document.text", F.lit(WORD_PATTERN), F.lit(0))
+    text = F.when(F.col("is_cut"), F.array_join(F.slice(words, 1, F.col("part").cast("int")), " ")).otherwise(F.col("document.text"))
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("is_cut"), F.length("text")).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.when(F.col("is_cut"), F.length(text)).otherwise(F.col("document.n_chars"))
+    return mix.select("document", "part", F.explode(rows).alias("is_cut")).select(
+        *(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

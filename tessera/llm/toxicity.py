@@ -170,6 +170,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scan, f"doc_id {kind}, n_words long, evidence double, score double, passages array<struct<first: int, words: int, score: double>>")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose probability stays below ``threshold``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [model.word_scores(data) for data in text_bytes(batch["text"])]
+            evidence = np.array([model.evidence(model.passages(s), len(s)) for s in scores], float)
+            yield batch.filter(pa.array(model.probability(evidence) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on at most ``rows`` labelled documents; fold 2 of 4 is held out."""
     return fit_toxicity(labelled_sample(docs, labels, "toxic", fold(4) != 2, rows))
