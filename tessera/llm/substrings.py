@@ -51,6 +51,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A window's ``mark`` has its text's version in the upper half and its first word in the lower."""
     for batch in batches:
         for doc, version, seeds, data in zip(batch["doc_id"], batch["version"], batch["seeds"], text_bytes(batch["text"])):
             short, least = _windows(data)
@@ -58,22 +59,22 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             long = mix(short[places] * np.uint64(0x9E3779B97F4A7C15) + short[places + WORDS - HALF])
             yield pa.RecordBatch.from_arrays([
                 signed(long), pa.array(np.full(len(places), doc.as_py(), np.int64)),
-                pa.array(np.full(len(places), version.as_py(), np.int64)), pa.array(places.astype(np.int32))],
-                ["code", "doc_id", "version", "place"])
+                pa.array((version.as_py() >> 32 << 32) | places.astype(np.int64))], ["code", "doc_id", "mark"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part, rows = batch.slice(at, 256), []
-            for copy, places, data in zip(part["is_copy"].to_pylist(), part["places"], text_bytes(part["text"])):
+            for copy, version, marks, data in zip(part["is_copy"].to_pylist(), part["version"].to_pylist(), part["marks"], text_bytes(part["text"])):
                 words = data.split()
                 n = len(words)
                 if copy and n >= WORDS:
                     words = []
-                elif places.is_valid:
+                elif marks.is_valid:
                     edges = np.zeros(n + 1, np.int64)
-                    starts = places.values.to_numpy()
+                    starts = marks.values.to_numpy()
+                    starts = starts[starts >> 32 == version >> 32] & 0xFFFFFFFF
                     np.add.at(edges, starts, 1)
                     np.add.at(edges, starts + WORDS, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
@@ -94,23 +95,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     named = docs.select("doc_id", "text", F.xxhash64("text", F.length("text")).alias("version"))
+    owned = named.filter("doc_id is not null")
     firsts = Window.partitionBy("version").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    copies = named.filter("doc_id is not null and text is not null").select("doc_id", "version").distinct().withColumn(
-        "first", F.min("doc_id").over(firsts)).filter("first < doc_id").select("doc_id", "version", F.lit(True).alias("is_copy")).checkpoint()
+    copies = owned.filter("text is not null").select("doc_id", "version").distinct().withColumn(
+        "first", F.min("doc_id").over(firsts)).filter("first < doc_id").groupBy("doc_id").agg(
+        F.collect_list("version").alias("copied")).checkpoint()
+    is_copy = F.coalesce(F.array_contains("copied", F.col("version")), F.lit(False))
 
     seeds = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(_seeds, "seed long, doc_id long")
     alike = Window.partitionBy("seed").orderBy("doc_id")
     repeated = seeds.withColumns({"before": F.lag("doc_id").over(alike), "after": F.lead("doc_id").over(alike)}).filter(
         "before is not null or after is not null").groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
 
-    windows = named.join(repeated, "doc_id").join(copies, ["doc_id", "version"], "left_anti").select(
-        "doc_id", "version", "text", "seeds").mapInArrow(_candidates, "code long, doc_id long, version long, place int")
+    # Both joins with the texts are on doc_id alone, so the texts are shuffled once.
+    windows = owned.join(repeated.join(copies, "doc_id", "left"), "doc_id").filter(~is_copy).select(
+        "doc_id", "version", "text", "seeds").mapInArrow(_candidates, "code long, doc_id long, mark long")
     earlier = Window.partitionBy("code").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    covered = windows.withColumn("first", F.min("doc_id").over(earlier)).filter("first < doc_id").groupBy("doc_id", "version").agg(
-        F.collect_list("place").alias("places"))
-    return named.join(covered.join(copies, ["doc_id", "version"], "full"), ["doc_id", "version"], "left").select(
-        "doc_id", "text", "places", F.coalesce("is_copy", F.lit(False)).alias("is_copy")).mapInArrow(
-        _kept, "doc_id long, n_words long, n_removed long, text string")
+    covered = windows.withColumn("first", F.min("doc_id").over(earlier)).filter("first < doc_id").groupBy("doc_id").agg(
+        F.collect_list("mark").alias("marks"))
+    judged = owned.join(covered.join(copies, "doc_id", "full"), "doc_id", "left").select(
+        "doc_id", "text", "version", "marks", is_copy.alias("is_copy"))
+    nameless = named.filter("doc_id is null").select(
+        "doc_id", "text", "version", F.lit(None).cast("array<long>").alias("marks"), F.lit(False).alias("is_copy"))
+    return judged.union(nameless).mapInArrow(_kept, "doc_id long, n_words long, n_removed long, text string")
 
 
 def deduplicated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
