@@ -19,7 +19,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 256
-SHARD_WORDS = 20_000_000
+SHARD_WORDS = 2_000_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS) -> DataFrame:
@@ -85,15 +85,17 @@ def mix_documents(docs: DataFrame, seed: int = 0, keep: tuple[str, ...] = (), bl
     targets = source_targets(sizes).select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name"), "source_size", "target",
         F.floor(F.col("source_size") / shard_words + 1).alias("shards"))
-    dealt = sizes.join(targets, "name").withColumn("shard", F.pmod(F.shiftright("place", 20), "shards"))
-    lines = dealt.groupBy("name", "shard").agg(
+    # One key for source and shard: the rows of a large source are spread over tasks before they are laid in order.
+    dealt = sizes.join(targets, "name").withColumn(
+        "line", F.concat_ws("/", F.pmod(F.shiftright("place", 20), "shards"), "name"))
+    lines = dealt.groupBy("line").agg(
         F.sum("size").alias("length"), (F.first("target") * F.sum("size") / F.first("source_size")).alias("votes")).filter("length > 0")
-    parties = lines.select(F.struct("name", "shard").alias("party"), "length", "votes", F.round(
+    parties = lines.select(F.col("line").alias("party"), "length", "votes", F.round(
         F.sum("votes").over(Window.partitionBy()) / block_words).cast("long").alias("seats"))
-    won = apportion(parties).select("party.name", "party.shard", "length", F.least(
+    won = apportion(parties).select(F.col("party").alias("line"), "length", F.least(
         F.col("quota") * block_words, F.col("length") * MOST_REPEATS).alias("words"))
-    line = Window.partitionBy("name", "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    laid = dealt.withColumn("end", F.sum("size").over(line)).join(won, ["name", "shard"], "left")
+    in_line = Window.partitionBy("line").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    laid = dealt.withColumn("end", F.sum("size").over(in_line)).join(won, "line", "left")
     rest = F.col("words") % F.col("length")
     part = F.greatest(F.lit(0), F.least("end", rest) - (F.col("end") - F.col("size")))
     counted = laid.withColumns({
