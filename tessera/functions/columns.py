@@ -28,12 +28,12 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 def haversine_km(lat1: str | Column, lon1: str | Column,
                  lat2: str | Column, lon2: str | Column,
                  radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Great-circle distance between two points given in degrees."""
+    """Great-circle distance between two points given in degrees; null if a coordinate is missing."""
     p1, p2 = F.radians(col_of(lat1)), F.radians(col_of(lat2))
     dphi = p2 - p1
     dlmb = F.radians(col_of(lon2)) - F.radians(col_of(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    a = F.when(a.isNotNull(), F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0)))
     return F.lit(2.0 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 

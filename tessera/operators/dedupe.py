@@ -1,9 +1,9 @@
 """Keep one row per key.
 
 ``latest_per_key`` picks, per key, the row with the largest ordering value
-using ``max(struct(order, row))``: a hash aggregate with map-side partial
-aggregation, so repeated keys are combined before the shuffle and no per-key
-sort or window is needed.  Ties on the ordering value are broken by the rest
+using ``max(struct(order, row))``: repeated keys are combined before the
+shuffle, and no key's rows are gathered.  Select the columns a report needs first:
+every column of ``df`` is compared and shuffled.  Ties on the ordering value are broken by the rest
 of the row, which makes the choice deterministic.
 """
 
@@ -21,7 +21,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> Dat
               .select(*keys, *[F.col("_latest")[c].alias(c) for c in order_cols + rest])
               .select(*df.columns))
 
-
-def drop_exact_repeats(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Rows repeated in every column (or in ``subset``, when the rest follows from it) count once."""
-    return df.dropDuplicates(subset) if subset else df.dropDuplicates()

@@ -51,7 +51,7 @@ def ranked_running_total(df: DataFrame, order_by: list[Column], value_col: str,
     local = Window.partitionBy(_PART).orderBy(*order_by)
     local_running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (ranged.join(F.broadcast(offsets), _PART)
-            .withColumn(rank_col, (F.row_number().over(local) + F.col("_rank_offset")).cast("int"))
+            .withColumn(rank_col, (F.row_number().over(local) + F.col("_rank_offset")))
             .withColumn(running_col, F.sum(value_col).over(local_running) + F.col("_sum_offset"))
             .drop(_PART, "_rank_offset", "_sum_offset"))
 

@@ -1,11 +1,9 @@
-"""Exact percentiles per group without holding a group in one task.
+"""Exact percentiles per group without holding a group's rows in one task.
 
-The built-in exact ``percentile``/``median`` aggregates keep every value of a
-group in one aggregation buffer, so a group holding a third of the rows lands
-in one task.  Here the rows are ranked globally with the distributed
-range-partition scheme of :mod:`tessera.operators.ordering`, each group's
-first rank and size are computed by a plain aggregation, and only the rows at
-the two ranks around each wanted position are picked and interpolated.
+Equal values are counted first, with partial counts before the shuffle.  A
+running sum over the distinct values of a group then tells which value stands at
+a rank.  Measures in whole units, such as seconds, have few distinct values
+however many rows there are.
 
 Position of percentile p among n sorted values (1-based): 1 + p * (n - 1);
 between two ranks the value is interpolated linearly.
@@ -13,42 +11,27 @@ between two ranks the value is interpolated linearly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import ranked
-
-
-def exact_percentiles(df: DataFrame, groups: list[str], value: str,
-                      probs: list[float], tiebreak: str | None = None) -> DataFrame:
-    """Rows (groups..., p, <value>) with the exact interpolated percentile of ``value``.
-
-    ``tiebreak`` names a column that spreads equal values over range
-    partitions (a hash of the row works); ties do not change the result.
-    """
-    base = df.select(*groups, value, *( [tiebreak] if tiebreak else []))
-    base = base.filter(F.col(value).isNotNull())
-    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc()]
-    if tiebreak:
-        order.append(F.col(tiebreak).asc())
-    with_rank = ranked(base, order, rank_col="_grank")
-    sizes = with_rank.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"),
-                                           F.min("_grank").alias("_first"))
-    targets = (sizes
-               .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-               .withColumn("_pos", F.lit(1.0) + F.col("p") * (F.col("_n") - 1))
-               .withColumn("_lo", F.floor("_pos").cast("long"))
-               .withColumn("_frac", F.col("_pos") - F.col("_lo"))
-               .withColumn("_side", F.explode(F.array(F.lit(0), F.lit(1))))
-               .withColumn("_grank", (F.col("_first") + F.col("_lo") - 1 + F.col("_side"))
-                           .cast("int"))
-               .filter((F.col("_side") == 0) | (F.col("_frac") > 0)))
-    picked = with_rank.join(targets, groups + ["_grank"] if groups else ["_grank"])
-    return (picked.groupBy(*groups, "p")
-            .agg(F.max(F.when(F.col("_side") == 0, F.col(value).cast("double"))).alias("_v0"),
-                 F.max(F.when(F.col("_side") == 1, F.col(value).cast("double"))).alias("_v1"),
-                 F.first("_frac").alias("_frac"))
-            .select(*groups, "p",
-                    F.when(F.col("_frac") > 0,
-                           F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac"))
-                     .otherwise(F.col("_v0")).alias(value)))
+
+def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: list[float]) -> DataFrame:
+    """Rows (groups..., p, <value>) with the exact interpolated percentile of ``value``; nulls don't count."""
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*groups)
+    ranked = (counts
+              .withColumn("_to", F.sum("_n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_all", F.sum("_n").over(group))
+              .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+              .withColumn("_at", F.lit(1.0) + F.col("p") * (F.col("_all") - 1))
+              .withColumn("_low", F.floor("_at")))
+
+    def at(rank):
+        return F.max(F.when((F.col("_to") - F.col("_n") < rank) & (rank <= F.col("_to")), F.col(value).cast("double")))
+
+    part = F.col("_part")
+    return (ranked.groupBy(*groups, "p")
+            .agg(at(F.col("_low")).alias("_v0"), at(F.col("_low") + 1).alias("_v1"),
+                 F.first(F.col("_at") - F.col("_low")).alias("_part"))
+            .select(*groups, "p", F.when(part > 0, F.col("_v0") + (F.col("_v1") - F.col("_v0")) * part)
+                    .otherwise(F.col("_v0")).alias(value)))

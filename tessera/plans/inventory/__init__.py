@@ -17,7 +17,7 @@ fact itself, where adaptive execution splits a hot product's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import month_start, number_from_text, safe_ratio
@@ -243,7 +243,7 @@ def abc_classification(spark: SparkSession, base_dir: str, start: str = DEFAULT_
     """Products ranked by revenue share with cumulative share and ABC class."""
     lines, headers, products = _load(spark, base_dir, "order_lines", "order_headers", "products")
     abc = abc_frame(_stats_with_products(lines, headers, products, start))
-    return abc.select("rank", "productCode", "productName", "units", "revenue",
+    return abc.select(F.col("rank").cast("int").alias("rank"), "productCode", "productName", "units", "revenue",
                       "revenue_share", "cumulative_share", "item_share", "abc_class")
 
 
@@ -310,6 +310,50 @@ def inventory_kpis(spark: SparkSession, base_dir: str, start: str = DEFAULT_STAR
                     safety, reorder, end_stock, turnover)
 
 
+def stock_runout_dates(spark: SparkSession, base_dir: str, start: str = DEFAULT_START) -> DataFrame:
+    """Dates on which the window's demand brought each product to its reorder point and used up its stock.
+
+    Demand is summed per product and day before the running sum, so a window holds one row per day.
+    """
+    lines, headers = _load(spark, base_dir, "order_lines", "order_headers")
+    so_far = Window.partitionBy("productCode").orderBy("orderDate").rowsBetween(Window.unboundedPreceding, 0)
+    days = window_lines(lines, headers, start).groupBy("productCode", "orderDate").agg(
+        F.sum("quantityOrdered").alias("sold")).withColumn("sold", F.sum("sold").over(so_far))
+    kpis = inventory_kpis(spark, base_dir, start).select("productCode", "productName", "quantityInStock", "reorder_point")
+    left = F.col("quantityInStock") - F.col("sold")
+    return (days.join(kpis, "productCode")
+            .groupBy("productCode", "productName", "quantityInStock", "reorder_point")
+            .agg(F.min(F.when(left <= F.col("reorder_point"), F.col("orderDate"))).alias("reorder_date"),
+                 F.min(F.when(left < 0, F.col("orderDate"))).alias("runout_date"))
+            .withColumn("notice_days", F.date_diff("runout_date", "reorder_date")))
+
+
+def products_shipped_together(spark: SparkSession, base_dir: str, start: str = DEFAULT_START) -> DataFrame:
+    """Pairs of products that are shipped in the same orders, with lift and whether they share a warehouse.
+
+    Pairs are formed inside an order only, and counted before they are moved.
+    """
+    lines, headers, products = _load(spark, base_dir, "order_lines", "order_headers", "products")
+    orders = headers.filter((F.col("status") == SHIPPED) & (F.col("orderDate") >= F.lit(start).cast("date"))).select("orderNumber")
+    held = (lines.select("orderNumber", "productCode").join(orders, "orderNumber")
+            .join(products.select("productCode"), "productCode", "left_semi").distinct())
+    other = held.select("orderNumber", F.col("productCode").alias("product_b"))
+    pairs = (held.withColumnRenamed("productCode", "product_a").join(other, "orderNumber")
+             .filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    single = held.groupBy("productCode").agg(F.count(F.lit(1)).alias("orders")).join(
+        products.select("productCode", "warehouseCode"), "productCode")
+
+    def side(s: str) -> DataFrame:
+        return single.select(F.col("productCode").alias(f"product_{s}"), F.col("orders").alias(f"orders_{s}"),
+                             F.col("warehouseCode").alias(f"_at_{s}"))
+
+    n = held.agg(F.count_distinct("orderNumber").alias("_n"))
+    return with_scalars(pairs.join(side("a"), "product_a").join(side("b"), "product_b"), n).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * F.col("_n") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        (F.col("_at_a") == F.col("_at_b")).alias("same_warehouse"))
+
+
 def stock_reduction_forecast(spark: SparkSession, base_dir: str,
                              start: str = DEFAULT_START) -> DataFrame:
     """How far stock can be cut to last-window sales, and the resulting turnover."""

@@ -26,7 +26,7 @@ from tessera.operators.broadcast import broadcast_if_small, with_scalars
 from tessera.operators.dedupe import latest_per_key
 from tessera.operators.ordering import rank_small, ranked
 from tessera.session import job_path
-from tessera.sources import read_table, save_csv, save_table
+from tessera.sources import export_csv, files_tag, read_table, save_table, table_path
 
 DEFAULT_CUT = "2020-11-13"
 DEFAULT_ROCKET = "Kestrel 9"
@@ -53,13 +53,14 @@ OBJECT_COLUMNS = ["object_id", "endpoint", "fetched_at", "mass_kg", "orbit", "cu
 
 def parse_objects(api_objects: DataFrame) -> DataFrame:
     """Parse each fetch body; ``valid`` is true for one JSON object with an id."""
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    # Read as the only element of a list, so that text before or after the object makes the body invalid.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(BODY_SCHEMA), {"mode": "PERMISSIVE"})
     is_payload = F.col("endpoint") == "payloads"
     is_core = F.col("endpoint") == "cores"
     return (api_objects
-            .withColumn("_b", parsed)
-            .withColumn("valid", F.trim(F.col("body")).startswith("{")
-                        & F.col("_b").isNotNull() & F.col("_b.id").isNotNull())
+            .withColumn("_list", parsed)
+            .withColumn("_b", F.when(F.size("_list") == 1, F.col("_list")[0]))
+            .withColumn("valid", F.col("body").rlike(r"^\s*\{") & F.col("_b.id").isNotNull())
             .select("object_id", "endpoint", "fetched_at", "body", "valid",
                     F.when(is_payload, F.col("_b.mass_kg")).alias("mass_kg"),
                     F.when(is_payload, F.col("_b.orbit")).alias("orbit"),
@@ -82,7 +83,7 @@ def api_object_latest(spark: SparkSession, base_dir: str, root: str | None = Non
     save_table(parsed.filter(~F.col("valid")).select("object_id", "endpoint", "fetched_at", "body"),
                root + "/quarantine")
     rows = parsed.filter("valid").select(*OBJECT_COLUMNS)
-    return upsert.merge_batch(spark, root + "/lookup", f"api_objects:{base_dir}", rows,
+    return upsert.merge_batch(spark, root + "/lookup", files_tag(spark, table_path(base_dir, "api_objects")), rows,
                               ["object_id"], ["fetched_at"])
 
 
@@ -95,9 +96,9 @@ def launch_date(date_utc: Column) -> Column:
     return F.to_date(F.substring(date_utc, 1, 10))
 
 
-def enrich(launches: DataFrame, rockets: DataFrame, launchpads: DataFrame, objects: DataFrame,
-           cut: str = DEFAULT_CUT, rocket: str = DEFAULT_ROCKET) -> DataFrame:
-    """Flat launch table of single-core, single-payload launches of one rocket up to ``cut``."""
+def select_launches(launches: DataFrame, rockets: DataFrame, launchpads: DataFrame, objects: DataFrame,
+                    cut: str = DEFAULT_CUT, rocket: str = DEFAULT_ROCKET) -> DataFrame:
+    """Single-core, single-payload launches of one rocket up to ``cut``, with lookups but without numbers."""
     rocket_names = broadcast_if_small(rockets.select(F.col("rocket_id").alias("rocket"),
                                                      F.col("name").alias("BoosterVersion")))
     pads = broadcast_if_small(launchpads.select(F.col("launchpad_id").alias("launchpad"),
@@ -111,7 +112,8 @@ def enrich(launches: DataFrame, rockets: DataFrame, launchpads: DataFrame, objec
         F.col("object_id").alias("core_id"), F.col("block").alias("Block"),
         F.col("reuse_count").alias("ReusedCount"), F.col("serial").alias("Serial"))
     core = F.col("cores")[0]
-    kept = (launches
+    return (launches
+            .filter(F.col("date_utc") < f"{cut}U")  # as text, so that it reaches the scan
             .filter((F.size("cores") == 1) & (F.size("payloads") == 1))
             .withColumn("Date", launch_date(F.col("date_utc")))
             .filter(F.col("Date") <= F.lit(cut).cast("date"))
@@ -127,17 +129,33 @@ def enrich(launches: DataFrame, rockets: DataFrame, launchpads: DataFrame, objec
             .join(pads, "launchpad", "left")
             .join(payloads, "payload_id", "left")
             .join(cores, "core_id", "left"))
+
+
+def enrich(launches: DataFrame, rockets: DataFrame, launchpads: DataFrame, objects: DataFrame,
+           cut: str = DEFAULT_CUT, rocket: str = DEFAULT_ROCKET) -> DataFrame:
+    """The selected launches numbered by date, with missing payload masses filled by the mean."""
+    kept = select_launches(launches, rockets, launchpads, objects, cut, rocket)
     numbered = ranked(kept, [F.col("Date").asc(), F.col("id").asc()], rank_col="FlightNumber")
     mean_mass = numbered.agg(F.avg("PayloadMass").alias("_mean_mass"))
     return (with_scalars(numbered, mean_mass)
+            .withColumn("FlightNumber", F.col("FlightNumber").cast("int"))
             .withColumn("PayloadMass", F.coalesce(F.col("PayloadMass"), F.col("_mean_mass")))
             .select(*ENRICHED_COLUMNS))
 
 
-def enriched_launches(spark: SparkSession, base_dir: str) -> DataFrame:
+def _launch_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, ...]:
     launches, rockets, pads, objects = (read_table(spark, base_dir, n) for n in
                                         ("launches", "rockets", "launchpads", "api_objects"))
-    return enrich(launches, rockets, pads, latest_objects(objects))
+    return launches, rockets, pads, latest_objects(objects)
+
+
+def selected_launches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Input of reports that need neither flight numbers nor filled masses."""
+    return with_class(select_launches(*_launch_inputs(spark, base_dir)))
+
+
+def enriched_launches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich(*_launch_inputs(spark, base_dir))
 
 
 def with_class(enriched: DataFrame) -> DataFrame:
@@ -149,7 +167,9 @@ def with_class(enriched: DataFrame) -> DataFrame:
 def launch_enrichment(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """The flat 17-column launch table, also written as CSV with a header and no index."""
     target = output or job_path(spark, "launch_enrichment", base_dir)
-    return save_csv(enriched_launches(spark, base_dir), target)
+    enriched = save_table(enriched_launches(spark, base_dir), target + "/table")
+    export_csv(enriched, target + "/csv")
+    return enriched
 
 
 def launch_outcome_labels(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -169,7 +189,7 @@ def labelled_launches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def landing_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of enriched launches whose booster landed."""
-    return (labelled_launches(spark, base_dir)
+    return (selected_launches(spark, base_dir)
             .agg(F.count(F.lit(1)).alias("launches"), F.sum("Class").alias("successes"))
             .select("launches", F.coalesce(F.col("successes"), F.lit(0)).cast("bigint").alias("successes"),
                     F.try_divide(F.col("successes").cast("double"), F.col("launches").cast("double"))
@@ -178,13 +198,13 @@ def landing_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def launches_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of enriched launches per launch site."""
-    return (enriched_launches(spark, base_dir).filter(F.col("LaunchSite").isNotNull())
+    return (selected_launches(spark, base_dir).filter(F.col("LaunchSite").isNotNull())
             .groupBy("LaunchSite").agg(F.count(F.lit(1)).alias("launches")))
 
 
 def launches_per_orbit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of enriched launches per orbit."""
-    return (enriched_launches(spark, base_dir).filter(F.col("Orbit").isNotNull())
+    return (selected_launches(spark, base_dir).filter(F.col("Orbit").isNotNull())
             .groupBy("Orbit").agg(F.count(F.lit(1)).alias("launches")))
 
 
@@ -194,7 +214,7 @@ def landing_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     Outcomes are labels built from two small vocabularies, so the ranked
     frame is bounded and its one-task window is cheap.
     """
-    counts = enriched_launches(spark, base_dir).groupBy("Outcome").agg(
+    counts = selected_launches(spark, base_dir).groupBy("Outcome").agg(
         F.count(F.lit(1)).alias("launches"))
     return rank_small(counts, [F.col("launches").desc(), F.col("Outcome").asc()]).select(
         "rank", "Outcome", "launches")
@@ -212,9 +232,19 @@ def launch_core_landings(spark: SparkSession, base_dir: str) -> DataFrame:
         landing_outcome_text(F.col("c.landing_success"), F.col("c.landing_type")).alias("outcome"))
 
 
+def landing_outcome_frequency(spark: SparkSession, base_dir: str, failed: tuple[str, ...] = FAILED_OUTCOMES) -> DataFrame:
+    """Frequency of each landing outcome over the cores of all launches, and whether it counts as failed.
+
+    The set of failed outcomes for the labels is chosen from this table; outcomes are a small vocabulary.
+    """
+    counts = launch_core_landings(spark, base_dir).groupBy("outcome").agg(F.count(F.lit(1)).alias("landings"))
+    return rank_small(counts, [F.col("landings").desc(), F.col("outcome").asc()]).select(
+        "rank", "outcome", "landings", F.col("outcome").isin(*failed).alias("failed"))
+
+
 def success_rate_by_orbit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landing success rate per orbit, highest first (orbits are a small vocabulary)."""
-    rates = (labelled_launches(spark, base_dir).filter(F.col("Orbit").isNotNull())
+    rates = (selected_launches(spark, base_dir).filter(F.col("Orbit").isNotNull())
              .groupBy("Orbit").agg(F.count(F.lit(1)).alias("launches"),
                                    F.avg("Class").cast("double").alias("success_rate")))
     return rank_small(rates, [F.col("success_rate").desc(), F.col("Orbit").asc()]).select(
@@ -223,7 +253,7 @@ def success_rate_by_orbit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def success_rate_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly landing success rate."""
-    return (labelled_launches(spark, base_dir)
+    return (selected_launches(spark, base_dir)
             .groupBy(F.year("Date").cast("int").alias("year"))
             .agg(F.count(F.lit(1)).alias("launches"), F.avg("Class").cast("double").alias("success_rate")))
 
@@ -286,7 +316,7 @@ def pads_by_equator_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_success_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pie data: successes per site and each site's share of all successes."""
-    per_site = (labelled_launches(spark, base_dir).filter(F.col("LaunchSite").isNotNull())
+    per_site = (selected_launches(spark, base_dir).filter(F.col("LaunchSite").isNotNull())
                 .groupBy("LaunchSite").agg(F.count(F.lit(1)).alias("launches"),
                                            F.sum("Class").cast("bigint").alias("successes")))
     total = per_site.agg(F.sum("successes").alias("_all"))
@@ -301,7 +331,7 @@ def _site_filter(site: str) -> Column:
 
 def dashboard_site_outcomes(spark: SparkSession, base_dir: str, site: str = "ALL") -> DataFrame:
     """Pie data for one site (or ALL): successful and failed landings, zeros included."""
-    counts = (labelled_launches(spark, base_dir).filter(_site_filter(site))
+    counts = (selected_launches(spark, base_dir).filter(_site_filter(site))
               .agg(F.count_if(F.col("Class") == 1).alias("Success"),
                    F.count_if(F.col("Class") == 0).alias("Failure")))
     return counts.select(F.inline(F.array(
@@ -319,5 +349,5 @@ def dashboard_payload_scatter(spark: SparkSession, base_dir: str, site: str = "A
 
 def dashboard_payload_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Smallest and largest payload mass (slider bounds)."""
-    return enriched_launches(spark, base_dir).agg(
+    return selected_launches(spark, base_dir).agg(
         F.min("PayloadMass").alias("min_payload"), F.max("PayloadMass").alias("max_payload"))

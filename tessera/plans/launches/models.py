@@ -183,7 +183,9 @@ def _cross_validate(spark, base_dir, method, estimator, grid, describe, data=Non
                 totals[i] += score
     scores = [t / len(folds) if tasks else None for t in totals]
     best_i = _best_index(scores)
-    test_acc = _accuracy(est.fit(train, maps[best_i]).transform(test)) if best_i >= 0 else None
+    # The last fit has all training rows, so penalties that depend on their number are set anew.
+    final = grid(est, n * FOLDS / (FOLDS - 1))
+    test_acc = _accuracy(est.fit(train, final[best_i]).transform(test)) if best_i >= 0 else None
     train.unpersist()
     params = [describe(i, m) for i, m in enumerate(maps)]
     return _grid_rows(spark, method, params, scores, test_acc)

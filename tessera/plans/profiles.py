@@ -1,16 +1,16 @@
-"""Profiles of an input table: declared schema and missing values per column."""
+"""Profiles of an input table: stored schema and missing values per column."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import profile
-from tessera.sources import read_table
+from tessera.sources import read_table, table_path
 
 
 def schema_profile(spark: SparkSession, base_dir: str, table: str = "launches") -> DataFrame:
-    """Position, name, Spark SQL type and nullability of each top-level column."""
-    return profile.schema_profile(spark, read_table(spark, base_dir, table))
+    """Position, name, Spark SQL type and nullability of each top-level column, as stored."""
+    return profile.schema_profile(spark, spark.read.parquet(table_path(base_dir, table)))
 
 
 def null_profile(spark: SparkSession, base_dir: str, table: str = "launches") -> DataFrame:

@@ -110,9 +110,16 @@ def mapped_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return old.unionByName(new)
 
 
-def rides(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned, unified rides of both exports (not saved)."""
-    return clean_rides(mapped_exports(spark, base_dir))
+def rides(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Cleaned, unified rides of both exports (not saved), with all columns or only those named.
+
+    Named columns are chosen before repeated rides are dropped, so no others are read or shuffled.
+    """
+    mapped = mapped_exports(spark, base_dir)
+    if not columns:
+        return clean_rides(mapped)
+    needed = cleaned_rows(mapped).select(*dict.fromkeys(("ride_id", "ended_at", *columns)))
+    return latest_per_key(needed, ["ride_id"], ["ended_at"]).select(*columns)
 
 
 # ---------------------------------------------------------------------------
@@ -129,20 +136,19 @@ def trips_unify(spark: SparkSession, base_dir: str, output: str | None = None) -
 
 def rides_by_rider_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of rides and mean ride length per rider type."""
-    return (rides(spark, base_dir).groupBy("member_casual")
+    return (rides(spark, base_dir, "member_casual", "ride_length").groupBy("member_casual")
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.avg("ride_length").cast("double").alias("mean_ride_length")))
 
 
 def ride_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, exact median, longest and shortest ride per rider type."""
-    r = rides(spark, base_dir)
+    r = rides(spark, base_dir, "member_casual", "ride_length")
     basic = r.groupBy("member_casual").agg(
         F.avg("ride_length").cast("double").alias("mean_ride_length"),
         F.max("ride_length").alias("max_ride_length"),
         F.min("ride_length").alias("min_ride_length"))
-    med = (exact_percentiles(r.withColumn("_h", F.xxhash64("ride_id")),
-                             ["member_casual"], "ride_length", [0.5], tiebreak="_h")
+    med = (exact_percentiles(r, ["member_casual"], "ride_length", [0.5])
            .select("member_casual", F.col("ride_length").alias("median_ride_length")))
     return (basic.join(med, "member_casual")
             .select("member_casual", "mean_ride_length", "median_ride_length",
@@ -151,15 +157,15 @@ def ride_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ride_length_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Min, quartiles, median, mean and max of ride length over all rides."""
-    r = rides(spark, base_dir).withColumn("_all", F.lit(1)).withColumn("_h", F.xxhash64("ride_id"))
-    q = (exact_percentiles(r, ["_all"], "ride_length", [0.25, 0.5, 0.75], tiebreak="_h")
-         .groupBy("_all")
+    r = rides(spark, base_dir, "ride_length").withColumn("_one", F.lit(1))
+    q = (exact_percentiles(r, ["_one"], "ride_length", [0.25, 0.5, 0.75])
+         .groupBy("_one")
          .agg(*[F.max(F.when(F.col("p") == p, F.col("ride_length"))).alias(name)
                 for p, name in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]]))
-    basic = r.groupBy("_all").agg(F.min("ride_length").cast("double").alias("min"),
+    basic = r.groupBy("_one").agg(F.min("ride_length").cast("double").alias("min"),
                                   F.avg("ride_length").cast("double").alias("mean"),
                                   F.max("ride_length").cast("double").alias("max"))
-    return (basic.join(q, "_all")
+    return (basic.join(q, "_one")
             .select("min", "q1", "median", "mean", "q3", "max"))
 
 
@@ -169,7 +175,7 @@ def _ordinal(values: list[str], c: Column) -> Column:
 
 def rides_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rides and mean ride length per rider type and day of the week."""
-    return (rides(spark, base_dir)
+    return (rides(spark, base_dir, "member_casual", "week_day", "ride_length")
             .groupBy("member_casual", "week_day")
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.avg("ride_length").cast("double").alias("mean_ride_length"))
@@ -177,13 +183,46 @@ def rides_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
                     "rides", "mean_ride_length"))
 
 
+def ride_length_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides, mean and exact median ride length per rider type and day of the week."""
+    r = rides(spark, base_dir, "member_casual", "week_day", "ride_length")
+    keys = ["member_casual", "week_day"]
+    median = exact_percentiles(r, keys, "ride_length", [0.5]).withColumnRenamed("ride_length", "median_ride_length")
+    basic = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("rides"), F.avg("ride_length").cast("double").alias("mean_ride_length"))
+    return basic.join(median, keys).select(
+        *keys, _ordinal(WEEKDAYS, F.col("week_day")).alias("day_order"), "rides", "mean_ride_length", "median_ride_length")
+
+
+def station_bike_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bikes that must stand ready and docks that must be free, per station and day.
+
+    A station's balance starts each day at 0, falls with each departure and rises with each
+    arrival; events at one instant count together.  They are summed per instant before the
+    running sum, whose window holds one station's day.
+    """
+    r = rides(spark, base_dir, "start_station_id", "started_at", "end_station_id", "ended_at")
+    events = r.select(F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"), F.lit(-1).alias("change")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"), F.lit(1).alias("change")))).alias("e"))
+    instants = events.select("e.*").groupBy("station_id", "at").agg(
+        F.count_if(F.col("change") < 0).alias("out"), F.count_if(F.col("change") > 0).alias("back"))
+    day = Window.partitionBy("station_id", "date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    balance = instants.withColumn("date", F.to_date("at")).withColumn("balance", F.sum(F.col("back") - F.col("out")).over(day))
+    lowest = F.min(F.struct("balance", "at"))
+    days = balance.groupBy("station_id", "date").agg(
+        F.sum("out").alias("departures"), F.sum("back").alias("arrivals"), lowest.alias("low"), F.max("balance").alias("high"))
+    return days.select(
+        "station_id", "date", "departures", "arrivals", F.greatest(-F.col("low.balance"), F.lit(0)).cast("bigint").alias("bikes_needed"),
+        F.greatest("high", F.lit(0)).cast("bigint").alias("docks_needed"), F.when(F.col("low.balance") < 0, F.col("low.at")).alias("lowest_at"))
+
+
 def top_start_stations(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` busiest (start station, rider type) pairs.
 
     ``orderBy(...).limit(n)`` plans as a per-partition top-n followed by a
     merge of n rows per task, so no full sort is needed.
     """
-    counts = (rides(spark, base_dir).filter(F.col("start_station_name").isNotNull())
+    counts = (rides(spark, base_dir, "start_station_name", "member_casual").filter(F.col("start_station_name").isNotNull())
               .groupBy("start_station_name", "member_casual").agg(F.count(F.lit(1)).alias("rides")))
     order = [F.col("rides").desc(), F.col("start_station_name").asc(), F.col("member_casual").asc()]
     top = counts.orderBy(*order).limit(n)
@@ -196,7 +235,7 @@ def _change_pct(current: Column, previous: Column) -> Column:
 
 def yearly_ride_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rides and mean length per rider type and year, with change from the previous year."""
-    yearly = (rides(spark, base_dir)
+    yearly = (rides(spark, base_dir, "member_casual", "ride_date", "ride_length")
               .groupBy("member_casual", F.year("ride_date").alias("year"))
               .agg(F.count(F.lit(1)).alias("rides"),
                    F.avg("ride_length").cast("double").alias("mean_ride_length")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import upsert
 from tessera.plans.trips import cleaned_rows, map_new, map_old
 from tessera.session import job_path
-from tessera.sources import read_table
+from tessera.sources import files_tag, read_table, table_path
 
 
 def merge_batch(spark: SparkSession, root: str, batch_id: str, mapped_batch: DataFrame) -> DataFrame:
@@ -23,11 +23,14 @@ def merge_batch(spark: SparkSession, root: str, batch_id: str, mapped_batch: Dat
 
 
 def trips_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the older and the newer export as two batches into the rides table."""
+    """Merge the older and the newer export as two batches into the rides table.
+
+    A batch is named by its files, so an export that has grown or changed is merged again.
+    """
     root = root or job_path(spark, "trips_upsert", base_dir)
     batches = [
-        (f"old:{base_dir}", map_old(read_table(spark, base_dir, "trips_old"))),
-        (f"new:{base_dir}", map_new(read_table(spark, base_dir, "trips_new"))),
+        (f"old:{files_tag(spark, table_path(base_dir, 'trips_old'))}", map_old(read_table(spark, base_dir, "trips_old"))),
+        (f"new:{files_tag(spark, table_path(base_dir, 'trips_new'))}", map_new(read_table(spark, base_dir, "trips_new"))),
     ]
     result = None
     for batch_id, mapped in batches:

@@ -20,7 +20,7 @@ from tessera.functions.html import (attribute, cell_text, decode_entities, eleme
                                     empty_as_null, first_link_text, without)
 from tessera.operators.ordering import rank_small
 from tessera.session import job_path
-from tessera.sources import read_table, save_csv, save_table
+from tessera.sources import read_table, export_csv, save_table
 
 # Class names a launch table carries.
 LAUNCH_TABLE_CLASSES = ["wikitable", "plainrowheaders", "collapsible"]
@@ -83,7 +83,7 @@ def launch_records(pages: DataFrame) -> DataFrame:
         return F.try_element_at(F.col("td"), F.lit(i))
 
     date_text, time_text = _date_time(td(1))
-    mass_text = empty_as_null(F.regexp_extract(cell_text(td(5)), r"^(.*?kg)", 1))
+    mass_text = empty_as_null(F.regexp_extract(cell_text(td(5)), r"(?s)^(.*?kg)", 1))
     mass_number = F.regexp_replace(F.regexp_extract(mass_text, r"([0-9][0-9,]*(?:\.[0-9]+)?)", 1), ",", "")
     landing = cell_text(F.regexp_replace(td(9), r"(?i)(\s*(<br\s*/?>|\r?\n)\s*)+", " "))
     return rows.select(
@@ -111,9 +111,10 @@ def records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def wiki_launch_records(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Typed launch records of every page; saved as CSV, and as a table of the dated rows."""
+    """Typed launch records of every page, saved as a table; the dated rows are a second one, and all are exported as CSV."""
     target = output or job_path(spark, "wiki_launch_records", base_dir)
-    out = save_csv(records(spark, base_dir), target + "/csv")
+    out = save_table(records(spark, base_dir), target + "/records")
+    export_csv(out, target + "/csv")
     save_table(out.filter(F.col("date").isNotNull()), target + "/table")
     return out
 

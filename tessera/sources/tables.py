@@ -79,7 +79,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
-
-
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base_dir, name) for name in names]

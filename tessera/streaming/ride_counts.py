@@ -38,10 +38,12 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-def cleaned_stream(spark: SparkSession, source_path: str, max_files: int = 1) -> DataFrame:
+def cleaned_stream(spark: SparkSession, source_path: str, max_files: int | None = None) -> DataFrame:
     """Streaming rows of the newer export, cleaned, with length and date."""
-    stream = (spark.readStream.schema(SCHEMAS["trips_new"])
-              .option("maxFilesPerTrigger", max_files).parquet(source_path))
+    reader = spark.readStream.schema(SCHEMAS["trips_new"])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    stream = reader.parquet(source_path)
     valid = with_reason(map_new(stream)).filter(F.col("reason").isNull())
     return ride_parts(valid).select("ride_id", "ended_at", "member_casual", "ride_length", "ride_date")
 
@@ -73,8 +75,11 @@ def _batch_writer(spark: SparkSession, root: str):
     return process
 
 
-def run_daily_counts(spark: SparkSession, source_path: str, root: str, max_files: int = 1) -> DataFrame:
-    """Process every file available at ``source_path`` and return the daily table."""
+def run_daily_counts(spark: SparkSession, source_path: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Process every file available at ``source_path`` and return the daily table.
+
+    Without ``max_files`` all new files are one batch, and each date they touch is recounted once.
+    """
     query = (cleaned_stream(spark, source_path, max_files).writeStream
              .foreachBatch(_batch_writer(spark, root))
              .option("checkpointLocation", f"{root}/_progress")
