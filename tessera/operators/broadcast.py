@@ -1,38 +1,10 @@
-"""Size-checked broadcast of a join side.
-
-A broadcast hint ships the whole side to every executor, so it is only safe
-when the side is known to be small.  ``broadcast_if_small`` checks the row
-count first (``limit(n + 1).count()`` stops reading once the bound is passed,
-so the check is cheap even on a large table) and otherwise leaves the join
-to the planner: a sort-merge join, or a runtime broadcast chosen by adaptive
-execution from measured shuffle sizes.
-"""
+"""Attach one-row totals to every row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast on a hint.  Dimension tables of the
-# jobs (rockets, launch pads, warehouses) hold a handful of rows.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, bound: DataFrame | None = None,
-                       max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it is provably small, else ``df`` unchanged.
-
-    ``bound`` is an optional frame whose row count bounds that of ``df`` (for
-    example the dimension table a per-key aggregate is keyed by); checking it
-    avoids computing ``df`` twice.
-    """
-    return F.broadcast(df) if fits_broadcast(df if bound is None else bound, max_rows) else df
-
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Every row of ``df`` with the columns of ``one_row`` appended.

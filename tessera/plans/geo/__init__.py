@@ -1,18 +1,10 @@
 """Distances from launch pads to nearby landmarks.
 
-Two exact plans give the same rows:
-
-* **Scan** (the pad table is small): the pad side is broadcast after a
-  row-count check and every landmark is compared with every pad inside the
-  landmark scan, so the work grows linearly with the landmark table and only
-  one row per (pad, kind) per task is shuffled.
-* **Cells** (the pad table is large): pads and landmarks are placed on the
-  unit sphere as 3-d points and bucketed into cubes.  Each pad is matched by
-  an equi-join only with landmarks in the 27 cubes around its own; a match is
-  final once its chord is shorter than the cube side, because any landmark
-  outside those cubes is at least one side away.  Unresolved pads retry with
-  cubes twice as large, until one level holds the whole sphere.  No pad is
-  ever paired with every landmark unless no landmark lies near it.
+Pads and landmarks are placed on the unit sphere as 3-d points and dealt to cubes.
+Each pad is matched by an equi-join only with landmarks of the kinds it still
+lacks, in the 27 cubes around its own.  A match is final once its chord is shorter
+than the cube side, because any landmark outside those cubes is at least one side
+away.  What is left is tried again with larger cubes, until one level holds the whole sphere.
 
 The nearest landmark per (pad, kind) is a ``min(struct(distance, id, name))``
 aggregate, combined map-side; ties go to the smaller landmark id.
@@ -26,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import haversine_km
-from tessera.operators.broadcast import MAX_BROADCAST_ROWS, fits_broadcast
+from tessera.operators.broadcast import with_scalars
 from tessera.session import ensure_checkpoint_dir
 from tessera.sources import read_table
 
 # Cube side (chord length on the unit sphere) of the finest cell level:
-# about 12 km on the Earth.  Each further level doubles it.
-FINEST_CELL = 1.0 / 512
+# about 50 km on the Earth.  Each further level is ``GROWTH`` times as large.
+FINEST_CELL = 1.0 / 128
+GROWTH = 4
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 _PAD_COLS = ["launchpad_id", "pad_name", "pad_lat", "pad_lon"]
 
@@ -66,61 +59,35 @@ def _flatten(best: DataFrame, points: bool) -> DataFrame:
                        F.col("c.distance_km").alias("distance_km"))
 
 
-def _nearest_by_scan(pads: DataFrame, landmarks: DataFrame, points: bool) -> DataFrame:
-    pairs = landmarks.join(F.broadcast(pads), how="inner", on=F.lit(True))
-    best = pairs.groupBy("launchpad_id", "pad_name", "kind").agg(F.min(_candidate(pairs)).alias("c"))
-    return _flatten(best, points)
-
+def nearest_landmarks(pads: DataFrame, landmarks: DataFrame, points: bool = False) -> DataFrame:
+    """Per (pad, landmark kind): the nearest landmark (ties: smaller id) and its distance.
 
-def _nearest_by_cells(pads: DataFrame, landmarks: DataFrame, points: bool) -> DataFrame:
-    spark = pads.sparkSession
-    ensure_checkpoint_dir(spark)
-    kinds = landmarks.select("kind").distinct().count()
+    With ``points`` the rows also carry both end points' coordinates.  Where a pad has no
+    coordinates, or no landmark of the kind has any, landmark and distance are null.
+    """
+    ensure_checkpoint_dir(pads.sparkSession)
     marks = landmarks.select("kind", "landmark_id", "name", "latitude", "longitude",
                              *_unit_xyz(F.col("latitude"), F.col("longitude"), "l"))
-    todo = pads.select(*_PAD_COLS, *_unit_xyz(F.col("pad_lat"), F.col("pad_lon"), "p")).filter(
-        F.col("px").isNotNull() & F.col("py").isNotNull() & F.col("pz").isNotNull())
-    found = None
-    side = FINEST_CELL
-    while True:
-        whole_sphere = side >= 2.0
+    kinds = landmarks.agg(F.collect_set("kind").alias("kinds"))
+    todo = with_scalars(_pad_frame(pads), kinds).select(
+        *_PAD_COLS, F.explode("kinds").alias("kind"), *_unit_xyz(F.col("pad_lat"), F.col("pad_lon"), "p"))
+    found, side = None, FINEST_CELL
+    while found is None or (side < 2.0 * GROWTH and not todo.isEmpty()):
         around = F.explode(F.array(*[F.struct(
             (F.floor(F.col("px") / side) + dx).alias("cx"), (F.floor(F.col("py") / side) + dy).alias("cy"),
-            (F.floor(F.col("pz") / side) + dz).alias("cz")) for dx, dy, dz in _OFFSETS]))
-        pad_cells = todo.select(*_PAD_COLS, "px", "py", "pz", around.alias("cell")).select(
-            *_PAD_COLS, "px", "py", "pz", "cell.*")
-        mark_cells = marks.select("kind", "landmark_id", "name", "latitude", "longitude", "lx", "ly", "lz",
-                                  F.floor(F.col("lx") / side).alias("cx"), F.floor(F.col("ly") / side).alias("cy"),
-                                  F.floor(F.col("lz") / side).alias("cz"))
-        pairs = pad_cells.join(mark_cells, ["cx", "cy", "cz"])
-        chord = F.sqrt(F.pow(F.col("px") - F.col("lx"), 2) + F.pow(F.col("py") - F.col("ly"), 2)
-                       + F.pow(F.col("pz") - F.col("lz"), 2)).alias("chord")
+            (F.floor(F.col("pz") / side) + dz).alias("cz")) for dx, dy, dz in _OFFSETS])).alias("cell")
+        pad_cells = todo.select(*_PAD_COLS, "kind", "px", "py", "pz", around).select("*", "cell.*").drop("cell")
+        mark_cells = marks.select("*", *(F.floor(F.col(f"l{c}") / side).alias(f"c{c}") for c in "xyz"))
+        pairs = pad_cells.join(mark_cells, ["kind", "cx", "cy", "cz"])
+        chord = F.sqrt(sum(F.pow(F.col(f"p{c}") - F.col(f"l{c}"), 2) for c in "xyz")).alias("chord")
         best = pairs.groupBy("launchpad_id", "pad_name", "kind").agg(F.min(_candidate(pairs, chord)).alias("c"))
         # A match is final when nothing outside the 27 cubes can be as close.
-        settled = best if whole_sphere else best.filter(F.col("c.chord") < F.lit(side * (1 - 1e-9)))
-        if found is not None:
-            settled = settled.join(found.select("launchpad_id", "kind"), ["launchpad_id", "kind"], "left_anti")
-        found = (settled if found is None else found.unionByName(settled)).checkpoint()
-        if whole_sphere:
-            break
-        complete = found.groupBy("launchpad_id").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") == kinds)
-        todo = todo.join(complete.select("launchpad_id"), "launchpad_id", "left_anti").checkpoint()
-        if todo.isEmpty():
-            break
-        side *= 2
-    return _flatten(found, points)
-
-
-def nearest_landmarks(pads: DataFrame, landmarks: DataFrame,
-                      max_broadcast_rows: int = MAX_BROADCAST_ROWS, points: bool = False) -> DataFrame:
-    """Per (pad, landmark kind): the nearest landmark (ties: smaller id) and its distance.
-
-    With ``points`` the rows also carry both end points' coordinates.
-    """
-    p = _pad_frame(pads)
-    if fits_broadcast(p, max_broadcast_rows):
-        return _nearest_by_scan(p, landmarks, points)
-    return _nearest_by_cells(p, landmarks, points)
+        settled = (best if side >= 2.0 else best.filter(F.col("c.chord") < F.lit(side * (1 - 1e-9)))).checkpoint()
+        found = settled if found is None else found.unionByName(settled)
+        todo = todo.join(settled.select("launchpad_id", "kind"), ["launchpad_id", "kind"], "left_anti").checkpoint()
+        side *= GROWTH
+    without = todo.select("launchpad_id", "pad_name", "kind", F.lit(None).cast(found.schema["c"].dataType).alias("c"))
+    return _flatten(found.unionByName(without), points)
 
 
 def launch_site_proximity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import month_start, number_from_text, safe_ratio
-from tessera.operators.broadcast import broadcast_if_small, fits_broadcast, with_scalars
+from tessera.operators.broadcast import with_scalars
 from tessera.operators.ordering import ranked_running_total
 from tessera.session import job_path
 from tessera.sources import read_table, save_table
@@ -60,10 +60,10 @@ def window_lines(order_lines: DataFrame, order_headers: DataFrame,
 
 
 def known_warehouses(warehouses: DataFrame) -> DataFrame:
-    """Warehouses with the used capacity as a number (a fixed, tiny table: broadcast when small)."""
-    return broadcast_if_small(warehouses.select(
+    """Warehouses with the used capacity as a number."""
+    return warehouses.select(
         "warehouseCode", "warehouseName",
-        number_from_text("warehousePctCap").alias("pct_cap")))
+        number_from_text("warehousePctCap").alias("pct_cap"))
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
@@ -425,16 +425,13 @@ def warehouse_reassignment(spark: SparkSession, base_dir: str,
 def _capacity_rows(warehouses: DataFrame, original: DataFrame, proposed: DataFrame) -> DataFrame:
     """One row per warehouse with original/proposed stock (0 when none) and capacities.
 
-    The per-warehouse aggregates are first cut to the known warehouses, so the
-    row count of the warehouse table bounds them all; they are broadcast when
-    that count is small.
+    The per-warehouse aggregates are first cut to the known warehouses.
     """
-    hint = F.broadcast if fits_broadcast(warehouses) else (lambda df: df)
     w = known_warehouses(warehouses)
-    original = original.join(hint(w.select("warehouseCode")), "warehouseCode", "left_semi")
-    proposed = proposed.join(hint(w.select("warehouseName")), "warehouseName", "left_semi")
-    out = (w.join(hint(original), "warehouseCode", "left")
-           .join(hint(proposed), "warehouseName", "left")
+    original = original.join(w.select("warehouseCode"), "warehouseCode", "left_semi")
+    proposed = proposed.join(w.select("warehouseName"), "warehouseName", "left_semi")
+    out = (w.join(original, "warehouseCode", "left")
+           .join(proposed, "warehouseName", "left")
            .withColumn("original_stock", F.coalesce("original_stock", F.lit(0)).cast("bigint"))
            .withColumn("proposed_stock", F.coalesce("proposed_stock", F.lit(0)).cast("bigint")))
     return out.select(

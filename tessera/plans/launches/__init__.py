@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.columns import arc_km, landing_outcome_text
 from tessera.operators import upsert
-from tessera.operators.broadcast import broadcast_if_small, with_scalars
+from tessera.operators.broadcast import with_scalars
 from tessera.operators.dedupe import latest_per_key
 from tessera.operators.ordering import rank_small, ranked
 from tessera.session import job_path
@@ -99,12 +99,9 @@ def launch_date(date_utc: Column) -> Column:
 def select_launches(launches: DataFrame, rockets: DataFrame, launchpads: DataFrame, objects: DataFrame,
                     cut: str = DEFAULT_CUT, rocket: str = DEFAULT_ROCKET) -> DataFrame:
     """Single-core, single-payload launches of one rocket up to ``cut``, with lookups but without numbers."""
-    rocket_names = broadcast_if_small(rockets.select(F.col("rocket_id").alias("rocket"),
-                                                     F.col("name").alias("BoosterVersion")))
-    pads = broadcast_if_small(launchpads.select(F.col("launchpad_id").alias("launchpad"),
-                                                F.col("name").alias("LaunchSite"),
-                                                F.col("longitude").alias("Longitude"),
-                                                F.col("latitude").alias("Latitude")))
+    rocket_names = rockets.select(F.col("rocket_id").alias("rocket"), F.col("name").alias("BoosterVersion"))
+    pads = launchpads.select(F.col("launchpad_id").alias("launchpad"), F.col("name").alias("LaunchSite"),
+                             F.col("longitude").alias("Longitude"), F.col("latitude").alias("Latitude"))
     payloads = objects.filter(F.col("endpoint") == "payloads").select(
         F.col("object_id").alias("payload_id"), F.col("mass_kg").alias("PayloadMass"),
         F.col("orbit").alias("Orbit"))
@@ -276,8 +273,7 @@ def launch_markers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marker rows: every labelled launch at its site's coordinates, coloured by class.
 
     A site's coordinates are those of its launch with the smallest flight
-    number; sites come from the launch-pad table, so the per-site frame has
-    at most as many rows as that table and is broadcast when it is small.
+    number.
     """
     labelled = labelled_launches(spark, base_dir)
     site_xy = (labelled.filter(F.col("LaunchSite").isNotNull())
@@ -286,8 +282,7 @@ def launch_markers(spark: SparkSession, base_dir: str) -> DataFrame:
                .select("LaunchSite", F.col("_first.Latitude").alias("Latitude"),
                        F.col("_first.Longitude").alias("Longitude")))
     return (labelled.select("FlightNumber", "LaunchSite", "Class")
-            .join(broadcast_if_small(site_xy, bound=read_table(spark, base_dir, "launchpads")),
-                  "LaunchSite", "left")
+            .join(site_xy, "LaunchSite", "left")
             .select("FlightNumber", "LaunchSite", "Latitude", "Longitude", "Class",
                     F.when(F.col("Class") == 1, "green").otherwise("red").alias("marker_color")))
 

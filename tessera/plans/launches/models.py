@@ -7,8 +7,7 @@ exact search of :mod:`tessera.operators.knn`; its cross-validation answers
 all folds in one job by copying each training row into the fold groups it
 trains.
 
-Support vector machines are linear: MLlib has no kernel SVM, so the kernel
-and gamma axes of a kernel grid reduce to the linear kernel (see README).
+Support vector machines are linear: MLlib has no kernel SVM.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ PARALLEL_FITS = 8
 ROWS_PER_PARTITION = 30_000
 LOGISTIC_C = [0.01, 0.1, 1.0]
 SVM_C = [float(c) for c in np.logspace(-3, 3, 5)]
-TREE_DEPTHS = [2, 4, 8, 16]
+TREE_DEPTHS = list(range(2, 19, 2))
 TREE_LEAVES = [1, 2, 4]
 TREE_IMPURITY = ["gini", "entropy"]
 TREE_SUBSETS = ["all", "sqrt"]
@@ -200,7 +199,7 @@ def logistic_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | N
                            lambda i, m: f"C={LOGISTIC_C[i]:g}", data)
 
 
-def svm_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None = None) -> DataFrame:
+def linear_svm_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None = None) -> DataFrame:
     """10-fold CV accuracy of a linear SVM over C; test accuracy of the best C."""
     def estimator(n):
         return LinearSVC(featuresCol="features", labelCol="label", maxIter=100, standardization=False)
@@ -275,7 +274,7 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     for the same scheduler).
     """
     data = model_input(spark, base_dir)
-    searches = [logistic_grid_search, svm_grid_search, decision_tree_grid_search, knn_grid_search]
+    searches = [logistic_grid_search, linear_svm_grid_search, decision_tree_grid_search, knn_grid_search]
     best = None
     for search in searches:
         rows = search(spark, base_dir, data).filter("is_best").drop("is_best")

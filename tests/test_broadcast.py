@@ -1,31 +1,8 @@
-"""Size-checked broadcast: the hint is applied only below the row bound."""
+"""One-row totals on every row."""
 
 from __future__ import annotations
 
-from tessera.operators.broadcast import broadcast_if_small, fits_broadcast, with_scalars
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
-
-
-def test_hint_only_below_bound(spark):
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    assert fits_broadcast(small, 5) and not fits_broadcast(small, 4)
-    joined = big.join(broadcast_if_small(small, max_rows=10), "k")
-    assert "broadcast" in _plan(joined).lower()
-    unhinted = big.join(broadcast_if_small(small, max_rows=3), "k")
-    assert "broadcast" not in _plan(unhinted).lower()
-    assert joined.count() == unhinted.count() == 5
-
-
-def test_bound_frame_decides(spark):
-    keyed = spark.range(5).withColumnRenamed("id", "k")
-    dim = spark.range(50)
-    facts = spark.range(9).withColumnRenamed("id", "k")
-    assert "broadcast" not in _plan(facts.join(broadcast_if_small(keyed, dim, 10), "k")).lower()
-    assert "broadcast" in _plan(facts.join(broadcast_if_small(keyed, dim, 50), "k")).lower()
+from tessera.operators.broadcast import with_scalars
 
 
 def test_with_scalars_keeps_every_row(spark):

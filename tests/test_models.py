@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.operators.knn import nearest_neighbours, vote
 from tessera.plans import reference_sql
 from tessera.plans.launches import features, models
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_dir
 
 KEYS = {
     "launch_feature_table": ["FlightNumber", "feature"],
@@ -101,3 +101,23 @@ def test_grid_search_reports_one_best(spark, sf, search):
     best = [r for r in rows if r["is_best"]]
     assert len(best) == 1 and best[0]["test_accuracy"] is not None
     assert best[0]["cv_accuracy"] == max(r["cv_accuracy"] for r in rows)
+
+
+def test_tree_svm_and_comparison_agree_on_scores(spark, monkeypatch):
+    """The comparison lists the best row of each search; small grids keep the test short."""
+    monkeypatch.setattr(models, "TREE_DEPTHS", [2, 4])
+    monkeypatch.setattr(models, "TREE_LEAVES", [1])
+    monkeypatch.setattr(models, "SVM_C", [0.1, 1.0])
+    monkeypatch.setattr(models, "LOGISTIC_C", [0.1])
+    monkeypatch.setattr(models, "KNN_K", [1, 3])
+    base = data_dir("sf0.01")
+    best = {}
+    for search in (models.linear_svm_grid_search, models.decision_tree_grid_search):
+        rows = search(spark, base).collect()
+        (top,) = [r for r in rows if r.is_best]
+        assert top.cv_accuracy == max(r.cv_accuracy for r in rows) and 0 <= top.test_accuracy <= 1
+        best[top.method] = (top.params, top.cv_accuracy, top.test_accuracy)
+    found = models.model_comparison(spark, base).collect()
+    assert [r["rank"] for r in found] == [1, 2, 3, 4]
+    assert all(a.test_accuracy >= b.test_accuracy for a, b in zip(found, found[1:]))
+    assert {r.method: (r.params, r.cv_accuracy, r.test_accuracy) for r in found if r.method in best} == best

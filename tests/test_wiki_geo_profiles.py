@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 import re
 from html.parser import HTMLParser
 
@@ -176,15 +177,32 @@ def _sorted_rows(df):
 def _assert_same(a, b):
     assert len(a) == len(b)
     for x, y in zip(a, b):
-        assert x[:5] == y[:5] and abs(x[5] - y[5]) < 1e-9, (x, y)
+        assert x[:5] == y[:5] and abs(x[5] - y[5]) < 1e-6, (x, y)
+
+
+def _scan(pads, marks):
+    """Every pad with every landmark, in plain Python."""
+    nearest = {}
+    for p in pads.collect():
+        for m in marks.collect():
+            a, b, c, d = map(math.radians, (p.latitude, p.longitude, m.latitude, m.longitude))
+            h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+            row = (2 * 6373.0 * math.asin(min(1, math.sqrt(h))), m.landmark_id, m.name, p.name)
+            key = (p.launchpad_id, m.kind)
+            nearest[key] = min(nearest.get(key, row), row, key=lambda r: (round(r[0], 6), r[1]))
+    return sorted(((k[0], r[3], k[1], r[1], r[2], r[0]) for k, r in nearest.items()), key=lambda r: (r[0], str(r[2])))
+
+
+def test_pad_without_coordinates_has_no_distance(spark, sf):
+    pads = spark.createDataFrame([("x", "X", None, 1.0)], "launchpad_id string, name string, latitude double, longitude double")
+    rows = geo.nearest_landmarks(pads, read_table(spark, sf, "landmarks")).collect()
+    assert len(rows) == 4 and all(r.distance_km is None and r.landmark_id is None for r in rows)
 
 
 def test_cell_search_equals_full_scan(spark, sf):
     pads = read_table(spark, sf, "launchpads")
     marks = read_table(spark, sf, "landmarks")
-    scan = geo.nearest_landmarks(pads, marks)
-    cells = geo.nearest_landmarks(pads, marks, max_broadcast_rows=0)
-    _assert_same(_sorted_rows(cells), _sorted_rows(scan))
+    _assert_same(_sorted_rows(geo.nearest_landmarks(pads, marks)), _scan(pads, marks))
 
 
 def test_cell_search_near_poles_and_date_line(spark):
@@ -199,8 +217,8 @@ def test_cell_search_near_poles_and_date_line(spark):
         [(1, "city", "c1", 89.98, -170.0), (2, "city", "c2", 0.4, -179.98), (3, "city", "c3", 10.0, 10.0),
          (4, "rail", "r1", -0.4, 179.995), (5, "rail", "r2", 45.0, -100.0), (6, "city", "c4", 0.4, -179.98)],
         "landmark_id long, kind string, name string, latitude double, longitude double")
-    scan = _sorted_rows(geo.nearest_landmarks(pads, marks))
-    cells = _sorted_rows(geo.nearest_landmarks(pads, marks, max_broadcast_rows=0))
+    scan = _scan(pads, marks)
+    cells = _sorted_rows(geo.nearest_landmarks(pads, marks))
     assert len(scan) == 8
     _assert_same(cells, scan)
     by_key = {(r[0], r[2]): r for r in cells}
