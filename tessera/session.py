@@ -42,13 +42,17 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and saved job tables.
 
     The cluster names it in ``spark.checkpoint.dir``; when that is unset the
-    session's warehouse folder is used, which is shared storage on a cluster.
+    session's warehouse folder is used.  On a cluster that must be shared storage:
+    a folder of one machine is refused.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tessera_work"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("/", "file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        configured = warehouse + "/_tessera_work"
     return configured.rstrip("/")
 
 
