@@ -53,10 +53,12 @@ def window_lines(order_lines: DataFrame, order_headers: DataFrame,
     headers = (order_headers
                .filter((F.col("status") == F.lit(status))
                        & (F.col("orderDate") >= F.lit(start).cast("date")))
-               .select("orderNumber", "orderDate", "requiredDate", "shippedDate", "status"))
+               .select("orderNumber", "orderDate", "requiredDate", "shippedDate"))
+    # The status is the same in every row; left out until repeats are gone, it needs no sort.
     return (order_lines.select(*LINE_COLUMNS)
             .join(headers, "orderNumber")
-            .dropDuplicates(LINE_COLUMNS))
+            .dropDuplicates(LINE_COLUMNS)
+            .withColumn("status", F.lit(status)))
 
 
 def known_warehouses(warehouses: DataFrame) -> DataFrame:
@@ -130,17 +132,16 @@ def _stats_with_products(order_lines: DataFrame, order_headers: DataFrame,
 
 def abc_frame(stats: DataFrame, limits: tuple[float, float] = ABC_LIMITS) -> DataFrame:
     """Revenue share, rank, cumulative share and ABC class per product."""
-    total = stats.agg(F.sum("revenue").cast("double").alias("_total"))
+    total = stats.agg(F.sum("revenue").cast("double").alias("_total"), F.count(F.lit(1)).alias("_n"))
     shares = (with_scalars(stats, total)
               .withColumn("revenue_share",
                           F.try_divide(F.col("revenue").cast("double") * 100.0, F.col("_total")))
               .drop("_total"))
-    n = stats.agg(F.count(F.lit(1)).alias("_n"))
     ranked = ranked_running_total(
         shares, [F.col("revenue_share").desc(), F.col("productCode").asc()],
         "revenue_share", rank_col="rank", running_col="cumulative_share")
     a, b = limits
-    return (with_scalars(ranked, n)
+    return (ranked
             .withColumn("item_share", F.col("rank") * 100.0 / F.col("_n"))
             .withColumn("abc_class",
                         F.when(F.col("cumulative_share") <= a, "A")

@@ -125,6 +125,8 @@ def select_launches(launches: DataFrame, rockets: DataFrame, launchpads: DataFra
                     landing_outcome_text(core["landing_success"], core["landing_type"]).alias("Outcome"))
             .join(pads, "launchpad", "left")
             .join(payloads, "payload_id", "left")
+            # Launches without a core match nothing; a key of their own keeps them from meeting in one task.
+            .withColumn("core_id", F.coalesce("core_id", F.concat(F.lit("none of "), "id")))
             .join(cores, "core_id", "left"))
 
 

@@ -302,13 +302,11 @@ def ride_length_quantiles_approx(spark: SparkSession, base_dir: str,
 
 def station_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Station ids seen with more than one stored name across both exports."""
-    old = read_table(spark, base_dir, "trips_old")
-    new = read_table(spark, base_dir, "trips_new")
-    pairs = (old.select(F.col("from_station_id").alias("station_id"), F.col("from_station_name").alias("name"))
-             .unionByName(old.select(F.col("to_station_id").alias("station_id"), F.col("to_station_name").alias("name")))
-             .unionByName(new.select(F.col("start_station_id").alias("station_id"), F.col("start_station_name").alias("name")))
-             .unionByName(new.select(F.col("end_station_id").alias("station_id"), F.col("end_station_name").alias("name")))
-             .filter(F.col("name").isNotNull()))
+    def stations(table: str, *ends: str) -> DataFrame:
+        both = F.array(*(F.struct(F.col(f"{end}_station_id").alias("station_id"), F.col(f"{end}_station_name").alias("name")) for end in ends))
+        return read_table(spark, base_dir, table).select(F.inline(both))
+
+    pairs = stations("trips_old", "from", "to").unionByName(stations("trips_new", "start", "end")).filter(F.col("name").isNotNull())
     per_name = pairs.groupBy("station_id", "name").agg(F.count(F.lit(1)).alias("_rows"))
     return (per_name.groupBy("station_id")
             .agg(F.sort_array(F.collect_list("name")).alias("names"),
