@@ -11,7 +11,10 @@ candidates.  A final per-query window keeps the global best ``k`` among the
 written out as a row; memory per task is bounded by the block size.
 
 Ties in distance go to the smaller reference id.  Distances are Minkowski
-with power ``p`` on dense float64 vectors.  A ``group`` column pairs queries
+with power ``p``: over the numbers in ``vec`` and, if both sides have them, over
+categories.  A category stands for one indicator column per value, of which a
+row has its own value only; two rows with different values differ by the weights
+of both, so the indicator columns are never built.  A ``group`` column pairs queries
 only with references of the same group value; copying each training row into
 the groups of the folds it trains lets one job answer every cross-validation
 fold at once.
@@ -34,47 +37,60 @@ CANDIDATE_SCHEMA = T.StructType([
 ])
 
 
-def _local_top_k(k: int, p: float, slice_rows: int = 64):
+def _matrix(column: pd.Series) -> np.ndarray:
+    return np.stack(column.to_numpy())
+
+
+def _local_top_k(k: int, p: float, has_categories: bool, slice_rows: int = 64):
     def run(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if q.empty or r.empty:
             return pd.DataFrame({c: [] for c in CANDIDATE_SCHEMA.names})
-        qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
-        rv = np.stack(r["vec"].to_numpy()).astype(np.float64)
         rid = r["rid"].to_numpy()
-        labels = r["label"].to_numpy()
+        numbers = _matrix(r["vec"])
+        if has_categories:
+            categories, weights = _matrix(r["categories"]), _matrix(r["weights"]) ** p
         take = min(k, len(r))
         out = []
         for start in range(0, len(q), slice_rows):
-            diff = np.abs(qv[start:start + slice_rows, None, :] - rv[None, :, :])
-            score = (diff * diff).sum(axis=2) if p == 2 else (diff ** p).sum(axis=2)
-            for i, row in enumerate(score):
-                order = np.lexsort((rid, row))[:take]
-                out.append(pd.DataFrame({
-                    "group": q["group"].iloc[start + i], "qid": q["qid"].iloc[start + i],
-                    "rid": rid[order], "label": labels[order], "dist": row[order] ** (1.0 / p),
-                }))
+            part = q.iloc[start:start + slice_rows]
+            score = (np.abs(_matrix(part["vec"])[:, None, :] - numbers) ** p).sum(axis=2)
+            if has_categories:
+                differ = _matrix(part["categories"])[:, None, :] != categories
+                score += (differ * ((_matrix(part["weights"]) ** p)[:, None, :] + weights)).sum(axis=2)
+            nearest = np.lexsort((np.broadcast_to(rid, score.shape), score), axis=-1)[:, :take]
+            out.append(pd.DataFrame({
+                "group": np.repeat(part["group"].to_numpy(), take), "qid": np.repeat(part["qid"].to_numpy(), take),
+                "rid": rid[nearest].ravel(), "label": r["label"].to_numpy()[nearest].ravel(),
+                "dist": np.take_along_axis(score, nearest, axis=1).ravel() ** (1.0 / p),
+            }))
         return pd.concat(out, ignore_index=True)
 
     return run
 
 
+def _blocks(rows: DataFrame, block_rows: int) -> int:
+    """Number of blocks that the largest group needs."""
+    largest = rows.groupBy("group").count().agg(F.max("count")).first()[0] or 0
+    return max(1, math.ceil(largest / block_rows))
+
+
 def nearest_neighbours(queries: DataFrame, references: DataFrame, k: int, p: float = 2.0,
                        block_rows: int = 2048) -> DataFrame:
     """Rows (group, qid, rid, label, dist, position) of the ``k`` nearest references per query.
 
     ``queries`` has columns group, qid, vec; ``references`` has group, rid,
-    label, vec.  A query only meets references of the same group.
+    label, vec.  Both may have ``categories`` (a number per category, 0 for none)
+    and ``weights`` (of these values, 0 for none).  A query only meets references
+    of the same group.
     """
-    nq, nr = queries.count(), references.count()
-    qb = max(1, math.ceil(nq / block_rows))
-    rb = max(1, math.ceil(nr / block_rows))
+    qb, rb = _blocks(queries, block_rows), _blocks(references, block_rows)
     q = (queries.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb)))
          .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1)).cast("array<long>"))))
     r = (references.withColumn("rb", F.pmod(F.xxhash64("rid"), F.lit(rb)))
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)).cast("array<long>"))))
     candidates = (q.groupBy("group", "qb", "rb")
                   .cogroup(r.groupBy("group", "qb", "rb"))
-                  .applyInPandas(_local_top_k(k, p), CANDIDATE_SCHEMA))
+                  .applyInPandas(_local_top_k(k, p, "categories" in queries.columns), CANDIDATE_SCHEMA))
     w = Window.partitionBy("group", "qid").orderBy(F.col("dist").asc(), F.col("rid").asc())
     return (candidates.withColumn("position", F.row_number().over(w))
             .filter(F.col("position") <= k))

@@ -97,8 +97,11 @@ def launch_date(date_utc: Column) -> Column:
 
 
 def select_launches(launches: DataFrame, rockets: DataFrame, launchpads: DataFrame, objects: DataFrame,
-                    cut: str = DEFAULT_CUT, rocket: str = DEFAULT_ROCKET) -> DataFrame:
-    """Single-core, single-payload launches of one rocket up to ``cut``, with lookups but without numbers."""
+                    cut: str = DEFAULT_CUT, rocket: str = DEFAULT_ROCKET, later: bool = False) -> DataFrame:
+    """Single-core, single-payload launches of one rocket up to ``cut``, with lookups but without numbers.
+
+    With ``later``, the launches after ``cut`` instead.
+    """
     rocket_names = rockets.select(F.col("rocket_id").alias("rocket"), F.col("name").alias("BoosterVersion"))
     pads = launchpads.select(F.col("launchpad_id").alias("launchpad"), F.col("name").alias("LaunchSite"),
                              F.col("longitude").alias("Longitude"), F.col("latitude").alias("Latitude"))
@@ -109,11 +112,13 @@ def select_launches(launches: DataFrame, rockets: DataFrame, launchpads: DataFra
         F.col("object_id").alias("core_id"), F.col("block").alias("Block"),
         F.col("reuse_count").alias("ReusedCount"), F.col("serial").alias("Serial"))
     core = F.col("cores")[0]
+    # Compared as text, so that it reaches the scan; "U" sorts after the "T" before the time of day.
+    in_time = F.col("date_utc") > f"{cut}U" if later else F.col("date_utc") < f"{cut}U"
     return (launches
-            .filter(F.col("date_utc") < f"{cut}U")  # as text, so that it reaches the scan
+            .filter(in_time)
             .filter((F.size("cores") == 1) & (F.size("payloads") == 1))
             .withColumn("Date", launch_date(F.col("date_utc")))
-            .filter(F.col("Date") <= F.lit(cut).cast("date"))
+            .filter(F.col("Date") > F.lit(cut).cast("date") if later else F.col("Date") <= F.lit(cut).cast("date"))
             .join(rocket_names, "rocket")
             .filter(F.col("BoosterVersion") == rocket)
             .select("id", "Date", "BoosterVersion", "launchpad",
@@ -142,7 +147,7 @@ def enrich(launches: DataFrame, rockets: DataFrame, launchpads: DataFrame, objec
             .select(*ENRICHED_COLUMNS))
 
 
-def _launch_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, ...]:
+def launch_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, ...]:
     launches, rockets, pads, objects = (read_table(spark, base_dir, n) for n in
                                         ("launches", "rockets", "launchpads", "api_objects"))
     return launches, rockets, pads, latest_objects(objects)
@@ -150,11 +155,11 @@ def _launch_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, ...]:
 
 def selected_launches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Input of reports that need neither flight numbers nor filled masses."""
-    return with_class(select_launches(*_launch_inputs(spark, base_dir)))
+    return with_class(select_launches(*launch_inputs(spark, base_dir)))
 
 
 def enriched_launches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich(*_launch_inputs(spark, base_dir))
+    return enrich(*launch_inputs(spark, base_dir))
 
 
 def with_class(enriched: DataFrame) -> DataFrame:

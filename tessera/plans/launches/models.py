@@ -32,9 +32,9 @@ FOLDS = 10
 FOLD_SEED = 7
 # Model fits submitted at once during cross-validation.
 PARALLEL_FITS = 8
-# Training rows per partition of the cached cross-validation input (dense
-# vectors of a few hundred doubles: about 128 MB per partition).
-ROWS_PER_PARTITION = 30_000
+# Training rows per partition of the cached cross-validation input (at most
+# twelve entries per row: about 100 MB per partition).
+ROWS_PER_PARTITION = 200_000
 LOGISTIC_C = [0.01, 0.1, 1.0]
 SVM_C = [float(c) for c in np.logspace(-3, 3, 5)]
 TREE_DEPTHS = list(range(2, 19, 2))
@@ -43,6 +43,8 @@ TREE_IMPURITY = ["gini", "entropy"]
 TREE_SUBSETS = ["all", "sqrt"]
 KNN_K = list(range(1, 11))
 KNN_P = [1, 2]
+# Columns that place a flight among others for the neighbour search.
+POINT = ["vec", "categories", "weights"]
 
 GRID_SCHEMA = T.StructType([
     T.StructField("method", T.StringType()), T.StructField("params", T.StringType()),
@@ -60,7 +62,7 @@ def _sized(df: DataFrame, n_rows: int) -> DataFrame:
 
     Every solver iteration runs one task per partition, so a small training
     set spread over many partitions pays task overhead for nothing, while a
-    large one keeps one partition per ~128 MB of dense feature rows.
+    large one keeps partitions of a bounded size.
     """
     return df.repartition(max(1, -(-n_rows // ROWS_PER_PARTITION)))
 
@@ -107,9 +109,9 @@ def knn_landing_classifier(spark: SparkSession, base_dir: str, k: int = 5, p: in
                            data: DataFrame | None = None) -> DataFrame:
     """Majority vote of the k nearest training launches for each test launch."""
     train, test = _knn_frames(spark, base_dir, data)
-    queries = test.select(F.lit(0).cast("long").alias("group"), F.col("FlightNumber").cast("long").alias("qid"), "vec")
+    queries = test.select(F.lit(0).cast("long").alias("group"), F.col("FlightNumber").cast("long").alias("qid"), *POINT)
     refs = train.select(F.lit(0).cast("long").alias("group"), F.col("FlightNumber").cast("long").alias("rid"),
-                        F.col("Class").alias("label"), "vec")
+                        F.col("Class").alias("label"), *POINT)
     votes = vote(nearest_neighbours(queries, refs, k, p), k)
     return (test.select("FlightNumber", "Class")
             .join(votes.select(F.col("qid").cast("int").alias("FlightNumber"), "votes", "prediction"),
@@ -240,9 +242,9 @@ def knn_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None =
     train = _fold(train)
     folds = F.array(*[F.lit(f) for f in range(FOLDS)])
     queries = train.select(F.col("fold").cast("long").alias("group"),
-                           F.col("FlightNumber").cast("long").alias("qid"), "vec")
+                           F.col("FlightNumber").cast("long").alias("qid"), *POINT)
     refs = (train.select(F.explode(F.filter(folds, lambda f: f != F.col("fold"))).alias("group"),
-                         F.col("FlightNumber").cast("long").alias("rid"), F.col("Class").alias("label"), "vec")
+                         F.col("FlightNumber").cast("long").alias("rid"), F.col("Class").alias("label"), *POINT)
             .withColumn("group", F.col("group").cast("long")))
     truth = train.select(F.col("fold").cast("long").alias("group"),
                          F.col("FlightNumber").cast("long").alias("qid"), "Class")

@@ -10,6 +10,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -30,14 +31,18 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
     return max((f.getPath().getParent().toString() for f in fs.globStatus(place) or []), default=None)
 
 
-def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the next version of the parquet table at ``path``; returns the rows as saved."""
+def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+               read_as: StructType | None = None) -> DataFrame:
+    """Write ``df`` as the next version of the parquet table at ``path``; returns the rows as saved.
+
+    ``read_as`` names other types for the rows returned, where the files allow it.
+    """
     version = f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    return df.sparkSession.read.schema(df.schema).parquet(version)
+    return df.sparkSession.read.schema(read_as or df.schema).parquet(version)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.knn import nearest_neighbours, vote
 from tessera.plans import reference_sql
-from tessera.plans.launches import features, models
+from tessera.plans.launches import (
+    DEFAULT_CUT, enriched_launches, features, forecast, launch_inputs, models, select_launches, with_class)
 from tests.conftest import assert_same_rows, data_dir
 
 KEYS = {
@@ -35,20 +36,21 @@ def test_one_hot_sums_to_one_or_zero(spark, sf):
 
 
 def _arrays(spark, sf):
-    data = features.model_input(spark, sf).orderBy("FlightNumber").collect()
-    train = [r for r in data if r["split"] == "train"]
-    test = [r for r in data if r["split"] == "test"]
-    return train, test
+    """Train and test rows with dense vectors taken from the long table of standardised features."""
+    flights = {r.FlightNumber: {"FlightNumber": r.FlightNumber, "Class": r.Class, "split": r.split, "vec": []}
+               for r in features.splits(features.labelled_launches(spark, sf)).collect()}
+    for r in features.feature_standardize(spark, sf).orderBy("feature").collect():
+        flights[r.FlightNumber]["vec"].append(r.z or 0.0)
+    data = [flights[n] for n in sorted(flights)]
+    return [r for r in data if r["split"] == "train"], [r for r in data if r["split"] == "test"]
 
 
-def test_logistic_matches_newton_solution(spark, sf):
-    train, test = _arrays(spark, sf)
-    x = np.array([r["vec"] for r in train])
-    y = np.array([r["Class"] for r in train], dtype=float)
+def _newton(x, y):
+    """Weights and intercept (last) of the L2 logistic regression with C = 1; the intercept isn't penalised."""
     xb = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(xb.shape[1])
     penalty = np.ones(xb.shape[1])
-    penalty[-1] = 0.0  # the intercept is not penalised
+    penalty[-1] = 0.0
     for _ in range(100):
         p = 1 / (1 + np.exp(-xb @ w))
         grad = xb.T @ (p - y) + penalty * w
@@ -57,6 +59,12 @@ def test_logistic_matches_newton_solution(spark, sf):
         w -= step
         if np.abs(step).max() < 1e-12:
             break
+    return w
+
+
+def test_logistic_matches_newton_solution(spark, sf):
+    train, test = _arrays(spark, sf)
+    w = _newton(np.array([r["vec"] for r in train]), np.array([r["Class"] for r in train], dtype=float))
     got = {r["FlightNumber"]: r for r in models.logistic_landing_classifier(spark, sf).collect()}
     assert sorted(got) == sorted(r["FlightNumber"] for r in test)
     for r in test:
@@ -121,3 +129,58 @@ def test_tree_svm_and_comparison_agree_on_scores(spark, monkeypatch):
     assert [r["rank"] for r in found] == [1, 2, 3, 4]
     assert all(a.test_accuracy >= b.test_accuracy for a, b in zip(found, found[1:]))
     assert {r.method: (r.params, r.cv_accuracy, r.test_accuracy) for r in found if r.method in best} == best
+
+
+def test_forecast_matches_newton_solution(spark, sf):
+    """Scores of later launches equal those of a dense model built in pandas."""
+    history = with_class(enriched_launches(spark, sf)).toPandas().sort_values("FlightNumber")
+    later = select_launches(*launch_inputs(spark, sf), later=True).toPandas().sort_values(["Date", "id"])
+    later["FlightNumber"] = np.arange(len(later)) + len(history) + 1
+    columns = {}
+    for c in features.NUMERIC_FEATURES + features.BOOLEAN_FEATURES:
+        columns[c] = [rows[c].astype(float).to_numpy() for rows in (history, later)]
+    for c in features.CATEGORICAL_FEATURES:
+        for v in history[c].dropna().unique():
+            columns[f"{c}_{v}"] = [(rows[c] == v).astype(float).to_numpy() for rows in (history, later)]
+    scaled = []
+    for old, new in columns.values():
+        mean, deviation = np.nanmean(old), np.nanstd(old)
+        if deviation > 1e-12:
+            scaled.append([np.nan_to_num((x - mean) / deviation) for x in (old, new)])
+    w = _newton(np.array([old for old, _ in scaled]).T, history["Class"].to_numpy(dtype=float))
+    expected = 1 / (1 + np.exp(-(np.array([new for _, new in scaled]).T @ w[:-1] + w[-1])))
+    got = {r.id: r for r in forecast.landing_forecast(spark, sf).collect()}
+    assert len(later) > 0 and set(got) == set(later["id"])
+    for flight, number, p in zip(later["id"], later["FlightNumber"], expected):
+        assert got[flight].FlightNumber == number and str(got[flight].Date) > DEFAULT_CUT
+        assert abs(got[flight].probability - p) < 1e-4
+
+
+def test_forecast_of_a_history_with_one_class_is_that_class(spark, tmp_path):
+    """Made-up launches that all landed; later ones have an unknown site and no mass."""
+    columns = ", ".join([f"{c} double" for c in features.NUMERIC_FEATURES] + [f"{c} boolean" for c in features.BOOLEAN_FEATURES]
+                        + [f"{c} string" for c in features.CATEGORICAL_FEATURES])
+    history = spark.createDataFrame(
+        [(float(i), 100.0 * i, 1.0, 5.0, 0.0, True, i % 2 == 0, True, "LEO", "A", None, f"B{i}", 1) for i in range(6)],
+        columns + ", Class int")
+    forecast.fit_landing_model(history, str(tmp_path / "fit"))
+    later = spark.createDataFrame([(9.0, None, None, None, None, None, None, None, None, "new", "x", "B1")], columns)
+    assert [r.probability for r in forecast.landing_chances(later, str(tmp_path / "fit")).collect()] == [1.0]
+
+
+def test_categories_count_as_indicator_columns(spark):
+    """Distances over categories equal those over the indicator columns that they stand for."""
+    rng = np.random.default_rng(5)
+    weights = rng.uniform(1, 3, size=6)
+    weights[0] = 0.0  # no value
+    rows = [(i, rng.normal(size=2), rng.integers(0, 6, size=2)) for i in range(40)]
+    dense = {i: np.concatenate([v, *[np.eye(6)[c] * weights for c in cs]]) for i, v, cs in rows}
+    points = spark.createDataFrame(
+        [(0, i, i, i % 2, v.tolist(), cs.tolist(), weights[cs].tolist()) for i, v, cs in rows],
+        "group long, qid long, rid long, label int, vec array<double>, categories array<long>, weights array<double>")
+    for p in (1, 2):
+        found = nearest_neighbours(points.drop("rid", "label"), points.drop("qid"), 5, p, block_rows=16).collect()
+        assert len(found) == 200
+        for r in found:
+            distances = sorted((np.abs(dense[r.qid] - dense[i]) ** p).sum() ** (1 / p) for i in dense)
+            assert abs(r.dist - distances[r.position - 1]) < 1e-9
