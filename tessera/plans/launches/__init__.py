@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import arc_km, landing_outcome_text
+from tessera.functions.json import json_object
 from tessera.operators import upsert
 from tessera.operators.broadcast import with_scalars
 from tessera.operators.dedupe import latest_per_key
@@ -53,14 +54,11 @@ OBJECT_COLUMNS = ["object_id", "endpoint", "fetched_at", "mass_kg", "orbit", "cu
 
 def parse_objects(api_objects: DataFrame) -> DataFrame:
     """Parse each fetch body; ``valid`` is true for one JSON object with an id."""
-    # Read as the only element of a list, so that text before or after the object makes the body invalid.
-    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(BODY_SCHEMA), {"mode": "PERMISSIVE"})
     is_payload = F.col("endpoint") == "payloads"
     is_core = F.col("endpoint") == "cores"
     return (api_objects
-            .withColumn("_list", parsed)
-            .withColumn("_b", F.when(F.size("_list") == 1, F.col("_list")[0]))
-            .withColumn("valid", F.col("body").rlike(r"^\s*\{") & F.col("_b.id").isNotNull())
+            .withColumn("_b", json_object("body", BODY_SCHEMA))
+            .withColumn("valid", F.col("_b.id").isNotNull())
             .select("object_id", "endpoint", "fetched_at", "body", "valid",
                     F.when(is_payload, F.col("_b.mass_kg")).alias("mass_kg"),
                     F.when(is_payload, F.col("_b.orbit")).alias("orbit"),

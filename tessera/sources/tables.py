@@ -24,6 +24,15 @@ CORE_SCHEMA = _schema(
     ("landing_attempt", _B), ("landing_success", _B), ("landing_type", _S), ("landpad", _S),
 )
 
+# The JSON body of a launch document.
+LAUNCH_DOCUMENT_SCHEMA = _schema(
+    ("id", _S), ("name", _S), ("flight_number", _L), ("date_utc", _S), ("rocket", _S), ("success", _B), ("details", _S),
+    ("fairings", _schema(("reused", _B), ("recovered", _B))),
+    ("links", _schema(("patch", _schema(("small", _S), ("large", _S))), ("webcast", _S))),
+    ("payloads", T.ArrayType(_S)),
+    ("cores", T.ArrayType(_schema(("core", _S), ("flight", _I), ("landing_success", _B)))),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "warehouses": _schema(("warehouseCode", _S), ("warehouseName", _S), ("warehousePctCap", _S)),
     "products": _schema(
@@ -64,6 +73,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("cores", T.ArrayType(CORE_SCHEMA, True)), ("upcoming", _B),
     ),
     "api_objects": _schema(("object_id", _S), ("endpoint", _S), ("fetched_at", _TS), ("body", _S)),
+    "launch_documents": _schema(("object_id", _S), ("fetched_at", _TS), ("body", _S)),
     "launch_pages": _schema(("page_id", _L), ("url", _S), ("fetched_at", _TS), ("html", _S)),
 }
 

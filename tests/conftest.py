@@ -13,7 +13,7 @@ from tessera.session import build_session
 
 TABLES = [
     "warehouses", "products", "order_headers", "order_lines", "trips_old", "trips_new",
-    "rockets", "launchpads", "landmarks", "launches", "api_objects", "launch_pages",
+    "rockets", "launchpads", "landmarks", "launches", "api_objects", "launch_pages", "launch_documents",
 ]
 
 

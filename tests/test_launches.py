@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import launches, reference_sql
+from tessera.plans.launches import documents
 from tests.conftest import assert_same_rows
 
 KEYS = {
@@ -68,3 +69,23 @@ def test_invalid_bodies_are_quarantined(spark):
     assert out["c3"]["serial"] == "B3" and out["c3"]["block"] is None and out["c3"]["reuse_count"] == 2
     bad = launches.parse_objects(df).filter(~F.col("valid")).select("object_id").collect()
     assert sorted(r[0] for r in bad) == ["c1", "c2", "p2"]
+
+
+def test_flat_documents_match_reference_sql(spark, sf, duck, tmp_path):
+    df = documents.launch_documents_flat(spark, sf, output=str(tmp_path))
+    assert_same_rows(df, duck, reference_sql("tessera.plans.launches", "launch_documents_flat"), ["object_id"])
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine/version-*").count()
+    assert set_aside > 0 and df.count() + set_aside == spark.read.parquet(f"{sf}/launch_documents.parquet").count()
+
+
+def test_flat_documents_keep_odd_bodies_apart(spark):
+    # Made-up bodies for the test: a new field, a nested null, an empty object, and five that are no single object.
+    bodies = ['{"id": "a", "links": {"patch": {"small": "s"}}, "new": 1, "crew": []}', '{"id": "b", "links": {"patch": null}}',
+              "{}", '{"id": "c"', '{"id": "d"} x', '[{"id": "e"}]', "", None]
+    rows = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "object_id string, body string")
+    found = {r["object_id"]: r for r in documents.flatten_documents(
+        rows.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))).collect()}
+    assert [found[str(i)]["readable"] for i in range(8)] == [True] * 3 + [False] * 5
+    assert (found["0"]["links.patch.small"], found["0"]["undeclared"]) == ("s", ["crew", "new"])
+    assert (found["1"]["id"], found["1"]["links.patch.small"], found["1"]["undeclared"]) == ("b", None, [])
+    assert [found[str(i)]["id"] for i in range(2, 8)] == [None] * 6 and found["3"]["body"] == bodies[3]
