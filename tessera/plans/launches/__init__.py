@@ -81,8 +81,8 @@ def api_object_latest(spark: SparkSession, base_dir: str, root: str | None = Non
     save_table(parsed.filter(~F.col("valid")).select("object_id", "endpoint", "fetched_at", "body"),
                root + "/quarantine")
     rows = parsed.filter("valid").select(*OBJECT_COLUMNS)
-    return upsert.merge_batch(spark, root + "/lookup", files_tag(spark, table_path(base_dir, "api_objects")), rows,
-                              ["object_id"], ["fetched_at"])
+    return upsert.merge_batches(spark, root + "/lookup", {files_tag(spark, table_path(base_dir, "api_objects")): rows},
+                                ["object_id"], ["fetched_at"])
 
 
 # ---------------------------------------------------------------------------

@@ -16,10 +16,10 @@ from tessera.session import job_path
 from tessera.sources import files_tag, read_table, table_path
 
 
-def merge_batch(spark: SparkSession, root: str, batch_id: str, mapped_batch: DataFrame) -> DataFrame:
-    """Upsert one mapped export batch by ride id; a batch already merged is skipped."""
-    return upsert.merge_batch(spark, root, batch_id, cleaned_rows(mapped_batch),
-                              ["ride_id"], ["ended_at"])
+def merge_exports(spark: SparkSession, root: str, mapped: dict[str, DataFrame]) -> DataFrame:
+    """Upsert mapped export batches, given by their ids, by ride id; batches already merged are skipped."""
+    return upsert.merge_batches(spark, root, {batch_id: cleaned_rows(rows) for batch_id, rows in mapped.items()},
+                                ["ride_id"], ["ended_at"])
 
 
 def trips_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -27,12 +27,6 @@ def trips_upsert(spark: SparkSession, base_dir: str, root: str | None = None) ->
 
     A batch is named by its files, so an export that has grown or changed is merged again.
     """
-    root = root or job_path(spark, "trips_upsert", base_dir)
-    batches = [
-        (f"old:{files_tag(spark, table_path(base_dir, 'trips_old'))}", map_old(read_table(spark, base_dir, "trips_old"))),
-        (f"new:{files_tag(spark, table_path(base_dir, 'trips_new'))}", map_new(read_table(spark, base_dir, "trips_new"))),
-    ]
-    result = None
-    for batch_id, mapped in batches:
-        result = merge_batch(spark, root, batch_id, mapped)
-    return result
+    return merge_exports(spark, root or job_path(spark, "trips_upsert", base_dir), {
+        f"{name}:{files_tag(spark, table_path(base_dir, name))}": to_rides(read_table(spark, base_dir, name))
+        for name, to_rides in (("trips_old", map_old), ("trips_new", map_new))})

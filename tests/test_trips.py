@@ -39,11 +39,10 @@ def test_upsert_any_order_and_repeats_equal_unify(spark, sf, duck):
     new = trips.map_new(read_table(spark, sf, "trips_new"))
     half_a, half_b = new.filter(F.col("started_at") < "2020-02-15"), new.filter(F.col("started_at") >= "2020-02-15")
     root = tempfile.mkdtemp(prefix="upsert-")
-    merge.merge_batch(spark, root, "b", half_b)
-    merge.merge_batch(spark, root, "old", old)
-    merge.merge_batch(spark, root, "b", half_b)
-    merge.merge_batch(spark, root, "a", half_a)
-    final = merge.merge_batch(spark, root, "old", old)
+    merge.merge_exports(spark, root, {"b": half_b})
+    merge.merge_exports(spark, root, {"old": old, "b": half_b})
+    merge.merge_exports(spark, root, {"b": half_b, "a": half_a})
+    final = merge.merge_exports(spark, root, {"old": old})
     assert_same_rows(final, duck, reference_sql("tessera.plans.trips", "trips_upsert"), ["ride_id"])
 
 
