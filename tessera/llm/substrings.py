@@ -11,6 +11,10 @@ that repeat at one length are looked at in the next, about twice as long:
 
 A window that also starts in a document with a smaller id is removed.  Whole copies
 are recognised by their text and take no part in the second level.
+
+A passage may stand in very many documents.  Each task therefore settles what it can
+among the documents it reads together: only the first of them that hold a window are
+compared with the rest of the corpus, and the others are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from tessera.session import ensure_checkpoint_dir
 
 WORDS = 13
 HALF = (WORDS + 1) // 2
+SLICE = 256
 
 
 def _windows(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -41,31 +46,57 @@ def _windows(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return short, least
 
 
+def _by_code(codes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by code and document, and in that order the place where each code's rows start."""
+    order = np.lexsort((docs, codes))
+    is_first = np.diff(codes[order], prepend=~codes[order[:1]]) != 0  # the first row always
+    return order, np.maximum.accumulate(np.where(is_first, np.arange(len(order)), 0))
+
+
+def _apart(settled: np.ndarray, docs: np.ndarray) -> pa.Array:
+    """0 for windows that still have to be compared; settled ones get other numbers, to be spread by."""
+    return pa.array(np.where(settled, docs * 2 + 1, 0))
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From the third document on, a seed is known to repeat; two are enough to tell other tasks."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
+        for at in range(0, batch.num_rows, SLICE):
+            part = batch.slice(at, SLICE)
             found = [np.unique(_windows(data)[1]) for data in text_bytes(part["text"])]
-            docs = np.repeat(part["doc_id"].to_numpy(), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([signed(np.concatenate(found)), pa.array(docs)], ["seed", "doc_id"])
+            seeds, docs = np.concatenate(found), np.repeat(part["doc_id"].to_numpy(), [len(f) for f in found])
+            order, starts = _by_code(seeds, docs)
+            docs = docs[order]
+            yield pa.RecordBatch.from_arrays(
+                [signed(seeds[order]), pa.array(docs), _apart(np.arange(len(order)) - starts >= 2, docs)], ["seed", "doc_id", "apart"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A window's ``mark`` has its text's version in the upper half and its first word in the lower."""
+    """A window's ``mark`` has its text's version in the upper half and its first word in the lower.
+
+    A window that a smaller document of the slice has too is settled: it will be removed.
+    """
     for batch in batches:
-        for doc, version, seeds, data in zip(batch["doc_id"], batch["version"], batch["seeds"], text_bytes(batch["text"])):
-            short, least = _windows(data)
-            places = np.flatnonzero(np.isin(least, seeds.values.to_numpy().view(np.uint64)))
-            long = mix(short[places] * np.uint64(0x9E3779B97F4A7C15) + short[places + WORDS - HALF])
-            yield pa.RecordBatch.from_arrays([
-                signed(long), pa.array(np.full(len(places), doc.as_py(), np.int64)),
-                pa.array((version.as_py() >> 32 << 32) | places.astype(np.int64))], ["code", "doc_id", "mark"])
+        for at in range(0, batch.num_rows, SLICE):
+            part, codes, marks = batch.slice(at, SLICE), [], []
+            for version, seeds, data in zip(part["version"].to_pylist(), part["seeds"], text_bytes(part["text"])):
+                short, least = _windows(data)
+                places = np.flatnonzero(np.isin(least, seeds.values.to_numpy().view(np.uint64)))
+                codes.append(mix(short[places] * np.uint64(0x9E3779B97F4A7C15) + short[places + WORDS - HALF]))
+                marks.append((version >> 32 << 32) | places.astype(np.int64))
+            docs = np.repeat(part["doc_id"].to_numpy(), [len(c) for c in codes])
+            codes = np.concatenate(codes)
+            order, starts = _by_code(codes, docs)
+            docs = docs[order]
+            yield pa.RecordBatch.from_arrays(
+                [signed(codes[order]), pa.array(docs), pa.array(np.concatenate(marks)[order]), _apart(docs > docs[starts], docs)],
+                ["code", "doc_id", "mark", "apart"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part, rows = batch.slice(at, 256), []
+        for at in range(0, batch.num_rows, SLICE):
+            part, rows = batch.slice(at, SLICE), []
             for copy, version, marks, data in zip(part["is_copy"].to_pylist(), part["version"].to_pylist(), part["marks"], text_bytes(part["text"])):
                 words = data.split()
                 n = len(words)
@@ -102,16 +133,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.collect_list("version").alias("copied")).checkpoint()
     is_copy = F.coalesce(F.array_contains("copied", F.col("version")), F.lit(False))
 
-    seeds = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(_seeds, "seed long, doc_id long")
-    alike = Window.partitionBy("seed").orderBy("doc_id")
+    seeds = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(_seeds, "seed long, doc_id long, apart long")
+    alike = Window.partitionBy("seed", "apart").orderBy("doc_id")
     repeated = seeds.withColumns({"before": F.lag("doc_id").over(alike), "after": F.lead("doc_id").over(alike)}).filter(
-        "before is not null or after is not null").groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
+        "before is not null or after is not null or apart != 0").groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
 
     # Both joins with the texts are on doc_id alone, so the texts are shuffled once.
     windows = owned.join(repeated.join(copies, "doc_id", "left"), "doc_id").filter(~is_copy).select(
-        "doc_id", "version", "text", "seeds").mapInArrow(_candidates, "code long, doc_id long, mark long")
-    earlier = Window.partitionBy("code").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    covered = windows.withColumn("first", F.min("doc_id").over(earlier)).filter("first < doc_id").groupBy("doc_id").agg(
+        "doc_id", "version", "text", "seeds").mapInArrow(_candidates, "code long, doc_id long, mark long, apart long")
+    earlier = Window.partitionBy("code", "apart").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    covered = windows.withColumn("first", F.min("doc_id").over(earlier)).filter("first < doc_id or apart != 0").groupBy("doc_id").agg(
         F.collect_list("mark").alias("marks"))
     judged = owned.join(covered.join(copies, "doc_id", "full"), "doc_id", "left").select(
         "doc_id", "text", "version", "marks", is_copy.alias("is_copy"))
