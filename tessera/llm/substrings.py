@@ -53,9 +53,9 @@ def _by_code(codes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, np.maximum.accumulate(np.where(is_first, np.arange(len(order)), 0))
 
 
-def _apart(settled: np.ndarray, docs: np.ndarray) -> pa.Array:
+def _apart(settled: np.ndarray, by: np.ndarray) -> pa.Array:
     """0 for windows that still have to be compared; settled ones get other numbers, to be spread by."""
-    return pa.array(np.where(settled, docs * 2 + 1, 0))
+    return pa.array(np.where(settled, by * 2 + 1, 0))
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,9 +87,9 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs = np.repeat(part["doc_id"].to_numpy(), [len(c) for c in codes])
             codes = np.concatenate(codes)
             order, starts = _by_code(codes, docs)
-            docs = docs[order]
+            docs, marks = docs[order], np.concatenate(marks)[order]
             yield pa.RecordBatch.from_arrays(
-                [signed(codes[order]), pa.array(docs), pa.array(np.concatenate(marks)[order]), _apart(docs > docs[starts], docs)],
+                [signed(codes[order]), pa.array(docs), pa.array(marks), _apart(docs > docs[starts], marks)],
                 ["code", "doc_id", "mark", "apart"])
 
 
