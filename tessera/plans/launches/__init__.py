@@ -6,10 +6,8 @@ fixed tables (rockets, launch pads) and from fetched API objects (payloads and
 cores, one JSON body per fetch).  The enriched launch table is the base of
 labels, rates, counts, map markers and dashboard data.
 
-Scale notes: the fixed lookup tables (4 rockets, 6 launch pads) are broadcast
-after a row-count check;
-the API-object lookup grows with the data and is joined by a regular join
-(adaptive execution broadcasts it only when its measured size is small).
+Scale notes: lookups are regular joins, so Spark broadcasts a table only when its
+measured size is small; the API-object lookup grows with the data.
 Flight numbers are assigned with the distributed ranking operator rather than
 a one-task window.
 """
