@@ -28,7 +28,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     Weights go to the sources by code point, null last, again and again.  No
     target exceeds ``most`` times its source's size; the excess is shared by
     weight among the others until none is above.  In the order of size per
-    weight the full sources come first, so one pass finds the level of the rest.
+    weight the full sources come first, so one pass finds the level of the rest:
+    it is that of the first source in this order that isn't above its limit.
     """
     everywhere = Window.partitionBy()
     ranked = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", F.element_at(
@@ -38,8 +39,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     taken = F.coalesce(F.sum("source_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * most
     level = ranked.withColumn("level", (share * F.sum("source_size").over(everywhere) - taken)
                               / F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)))
-    level = level.withColumn("full", F.col("source_size").cast("double") * most)
-    common = F.min(F.when(F.col("level") * F.col("weight") <= F.col("full"), F.struct(F.col("source_size") / F.col("weight"), "level")))
+    level = level.withColumns({"full": F.col("source_size").cast("double") * most, "rank": F.row_number().over(order)})
+    common = F.min(F.when(F.col("level") * F.col("weight") <= F.col("full"), F.struct("rank", "level")))
     return level.withColumn("common", common.over(everywhere)["level"]).select(
         "source", "source_size", F.least("full", F.col("common") * F.col("weight")).alias("target"))
 

@@ -150,6 +150,17 @@ def test_mix_reaches_targets(docs):
         assert abs(rows.target.iloc[0] - target) < 1e-6 * target and abs(rows.taken.sum() - target) <= 8 * (1 + size[source] // 500)
 
 
+@pytest.mark.parametrize("sizes, targets", [
+    ([500, 200], [750, 300]),
+    ([500, 200, 100], [750, 300, 150]),
+    ([1000] * 6, [2000, 1666 + 2 / 3, 833 + 1 / 3] * 2),
+])
+def test_targets_of_sources_with_equal_size_per_weight(spark, sizes, targets):
+    rows = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, size long")
+    found = {r.source: r.target for r in mixing.source_targets(rows).collect()}
+    assert found == pytest.approx({f"s{i}": t for i, t in enumerate(targets)})
+
+
 def test_apportionment_takes_the_highest_quotients(spark):
     votes = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.4}
     for seats in (1, 7, 100):
