@@ -2,10 +2,12 @@
 
 The documents of a source are laid end to end in a seeded order, as a line of
 words.  Long lines are dealt to shards small enough for one task.  Targets become
-whole numbers of equal blocks of words by Sainte-Laguë apportionment: a shard has
-the quotients ``target / 0.5, target / 1.5, ...`` and the highest quotients of all
-shards win a block each.  A shard then takes its blocks from the start of its line,
-and starts again if it has won more blocks than the line holds.
+whole numbers of words by Sainte-Laguë apportionment: a shard has the quotients
+``target / 0.5, target / 1.5, ...`` and the highest quotients of all shards win a
+word each, so that even a source of a few words gets its share.  Shards of sources
+at their limit take all they may and leave the others to compete.  A shard then takes
+its words from the start of its line, and starts again if it has won more than the
+line holds.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from tessera.llm.textcodes import WORD_PATTERN
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_REPEATS = 2
-BLOCK_WORDS = 256
+BLOCK_WORDS = 1
 SHARD_WORDS = 2_000_000
 
 
@@ -90,11 +92,13 @@ def mix_documents(docs: DataFrame, seed: int = 0, keep: tuple[str, ...] = (), bl
     dealt = sizes.join(targets, "name").withColumn(
         "line", F.concat_ws("/", F.pmod(F.shiftright("place", 20), "shards"), "name"))
     lines = dealt.groupBy("line").agg(
-        F.sum("size").alias("length"), (F.first("target") * F.sum("size") / F.first("source_size")).alias("votes")).filter("length > 0")
-    parties = lines.select(F.col("line").alias("party"), "length", "votes", F.round(
+        F.sum("size").alias("length"), (F.first("target") * F.sum("size") / F.first("source_size")).alias("votes"),
+        (F.first("target") >= F.first("source_size") * MOST_REPEATS).alias("is_full")).filter("length > 0")
+    most = F.col("length") * MOST_REPEATS
+    parties = lines.filter("not is_full").select(F.col("line").alias("party"), "length", "votes", F.round(
         F.sum("votes").over(Window.partitionBy()) / block_words).cast("long").alias("seats"))
-    won = apportion(parties).select(F.col("party").alias("line"), "length", F.least(
-        F.col("quota") * block_words, F.col("length") * MOST_REPEATS).alias("words"))
+    won = apportion(parties).select(F.col("party").alias("line"), "length", F.least(F.col("quota") * block_words, most).alias("words")).union(
+        lines.filter("is_full").select("line", "length", most.alias("words")))
     in_line = Window.partitionBy("line").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     laid = dealt.withColumn("end", F.sum("size").over(in_line)).join(won, "line", "left")
     rest = F.col("words") % F.col("length")

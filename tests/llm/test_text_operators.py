@@ -161,6 +161,15 @@ def test_targets_of_sources_with_equal_size_per_weight(spark, sizes, targets):
     assert found == pytest.approx({f"s{i}": t for i, t in enumerate(targets)})
 
 
+def test_mix_takes_words_of_every_small_source(spark):
+    rng = random.Random(5)
+    rows = [(i, "w " * rng.randint(30, 90), f"s{i:03}") for i in range(300)] + [(300 + i, "w " * 500, "large") for i in range(20)]
+    mix = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    sources = mix.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).toPandas()
+    assert len(sources) == 301 and (abs(sources.taken - sources.target) <= 0.02 * sources.target + 1).all()
+    assert abs(sources.taken.sum() - sources.target.sum()) <= 1
+
+
 def test_apportionment_takes_the_highest_quotients(spark):
     votes = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.4}
     for seats in (1, 7, 100):
