@@ -7,7 +7,9 @@ whole numbers of words by Sainte-Laguë apportionment: a shard has the quotients
 word each, so that even a source of a few words gets its share.  Shards of sources
 at their limit take all they may and leave the others to compete.  A shard then takes
 its words from the start of its line, and starts again if it has won more than the
-line holds.
+line holds.  The document in which they end is taken whole or left out, whichever is
+nearer, if that moves the shard's words by no more than one in a hundred.  Otherwise it
+is cut: a short source would miss its target by far without it.
 """
 
 from __future__ import annotations
@@ -15,13 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.textcodes import WORD_PATTERN
+from tessera.llm.textcodes import SPACE_PATTERN, WORD_PATTERN
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 1
 SHARD_WORDS = 2_000_000
+SLACK = 0.01
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS) -> DataFrame:
@@ -69,7 +72,7 @@ def apportion(parties: DataFrame, seats: str = "seats") -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, seed: int = 0, keep: tuple[str, ...] = (), block_words: int = BLOCK_WORDS,
-                  shard_words: int = SHARD_WORDS) -> DataFrame:
+                  shard_words: int = SHARD_WORDS, slack: float = SLACK) -> DataFrame:
     """How many words of each document the mix takes.
 
     Columns: ``doc_id``, ``source``, those of ``keep``, ``size`` (words),
@@ -80,6 +83,7 @@ def mix_documents(docs: DataFrame, seed: int = 0, keep: tuple[str, ...] = (), bl
     ``docs`` has ``doc_id``, ``text`` and ``source``.  Every row counts, also
     repeated ones.  A null or empty text has size 0 and nothing is taken of
     it.  A null source is a source of its own.  The same seed gives the same mix.
+    A shard's words may change by the share ``slack`` to end with a whole document.
     """
     sizes = docs.select(
         "doc_id", "source", *keep, F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
@@ -103,6 +107,8 @@ def mix_documents(docs: DataFrame, seed: int = 0, keep: tuple[str, ...] = (), bl
     laid = dealt.withColumn("end", F.sum("size").over(in_line)).join(won, "line", "left")
     rest = F.col("words") % F.col("length")
     part = F.greatest(F.lit(0), F.least("end", rest) - (F.col("end") - F.col("size")))
+    nearest = F.when(part * 2 < F.col("size"), F.lit(0)).otherwise(F.col("size"))
+    part = F.when(F.abs(nearest - part) <= F.col("words") * slack, nearest).otherwise(part)
     counted = laid.withColumns({
         "copies": F.when(F.col("size") > 0, F.floor(F.col("words") / F.col("length")) + (part == F.col("size")).cast("long")).otherwise(0),
         "part": F.when((F.col("size") > 0) & (part < F.col("size")), part).otherwise(0)})
@@ -113,14 +119,16 @@ def mix_documents(docs: DataFrame, seed: int = 0, keep: tuple[str, ...] = (), bl
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of the mix, with the columns of ``docs``: a document taken twice is two rows.
 
-    Where a line of words is cut inside a document, that document's first
-    words enter as a row of their own, joined by single blanks.
+    Where a line of words is cut inside a document, that document's text up to
+    the cut enters as a row of its own, with its white space.
     """
     mix = mix_documents(docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("document")), seed, ("document",))
     rows = F.concat(F.array_repeat(F.lit(False), F.col("copies").cast("int")),
                     F.array_repeat(F.lit(True), F.when(F.col("part") > 0, 1).otherwise(0)))
-    words = F.regexp_extract_all("document.text", F.lit(WORD_PATTERN), F.lit(0))
-    text = F.when(F.col("is_cut"), F.array_join(F.slice(words, 1, F.col("part").cast("int")), " ")).otherwise(F.col("document.text"))
+    # Words and the white space between them take turns.
+    runs = F.regexp_extract_all("document.text", F.lit(f"{WORD_PATTERN}|{SPACE_PATTERN}"), F.lit(0))
+    count = F.col("part") * 2 - F.substring("document.text", 1, 1).rlike(WORD_PATTERN).cast("int")
+    text = F.when(F.col("is_cut"), F.array_join(F.slice(runs, 1, count.cast("int")), "")).otherwise(F.col("document.text"))
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("is_cut"), F.length(text)).otherwise(F.col("document.n_chars"))

@@ -13,6 +13,8 @@ import pyarrow as pa
 
 #: The same words as a pattern for SQL functions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: What stands between them.
+SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)

@@ -164,7 +164,7 @@ def test_targets_of_sources_with_equal_size_per_weight(spark, sizes, targets):
 def test_mix_takes_words_of_every_small_source(spark):
     rng = random.Random(5)
     rows = [(i, "w " * rng.randint(30, 90), f"s{i:03}") for i in range(300)] + [(300 + i, "w " * 500, "large") for i in range(20)]
-    mix = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    mix = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), slack=0)
     sources = mix.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).toPandas()
     assert len(sources) == 301 and (abs(sources.taken - sources.target) <= 0.02 * sources.target + 1).all()
     assert abs(sources.taken.sum() - sources.target.sum()) <= 1
@@ -185,6 +185,16 @@ def test_mixed_rows_hold_the_words_taken(docs):
     assert mixed.columns == docs.columns and sum(len(_words(r.text)) for r in mixed.collect()) == taken
 
 
+def test_mix_ends_with_whole_documents_or_keeps_white_space(spark):
+    texts = ["\n".join(f"  d{i}\tw{j}" for j in range(20)) for i in range(301)]
+    rows = [(i, t, "many") for i, t in enumerate(texts[:300])] + [(300, texts[300], "single")]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.text for r in mixed.collect() if r.source == "many"} <= set(texts)
+    few = spark.createDataFrame([(0, texts[0], "a"), (1, texts[1], "b"), (2, texts[2][2:], "c")], "doc_id long, text string, source string")
+    cut = [r for r in mixing.mixed_documents(few).collect() if r.text not in (*texts, texts[2][2:])]
+    assert cut and all((texts[r.doc_id] if r.doc_id < 2 else texts[2][2:]).startswith(r.text) and not r.text[-1].isspace() for r in cut)
+
+
 def test_packing_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     encoding, parts = packing.load_encoding(path), {}
