@@ -7,6 +7,9 @@ a partition of longer items.  A document that contains an item to the threshold
 enough of the sketch, whatever the document's own length; the number that is surely
 reached (but for a chance of one in 10^9) is set for each partition.  Candidates are
 then verified by the exact containment of the whole item.
+
+An item of fewer than five words has no such shingle.  It is found where its whole
+word sequence stands, if asked for: such a match is no proof that the item leaked.
 """
 
 from __future__ import annotations
@@ -14,13 +17,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.textcodes import shingle_set, text_bytes, word_codes
+from tessera.llm.textcodes import shingle_set, text_bytes, window_codes, word_codes
 
 WIDTH = 5
 PERCENT = 75
@@ -58,6 +62,10 @@ class _Index:
         codes = np.concatenate([s[:k] for s, k in zip(self.sets, kept)] or [np.empty(0, np.uint64)])
         order = np.argsort(codes, kind="stable")
         self.codes, self.owners = codes[order], np.repeat(np.arange(len(kept)), kept)[order]
+        short = [(item, words) for item, data in items if 0 < len(words := word_codes(data.lower())) < WIDTH]
+        self.short = {n: ([item for item, words in short if len(words) == n],
+                          np.array([window_codes(words, n)[0] for _, words in short if len(words) == n], np.uint64))
+                      for n in sorted({len(words) for _, words in short})}
 
     def search(self, doc: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Item, its number of shingles and how many of them the document has."""
@@ -71,6 +79,13 @@ class _Index:
             if 100 * shared >= PERCENT * len(own):
                 yield self.ids[i], len(own), shared
 
+    def search_short(self, data: bytes) -> Iterator[tuple[int, int, int]]:
+        """The same for items too short for a shingle; each counts as one, its whole word sequence."""
+        words = word_codes(data) if self.short else None
+        for width, (ids, codes) in self.short.items():
+            for i in np.flatnonzero(np.isin(codes, window_codes(words, width))):
+                yield ids[i], 1, 1
+
 
 def _blocks(benchmark: DataFrame, items_at_once: int) -> Iterator[list[tuple[int, bytes]]]:
     """The items in blocks small enough to be sent to every task; one empty block if there are none."""
@@ -99,13 +114,14 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS
     return docs
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS_AT_ONCE, short_items: bool = False) -> DataFrame:
     """One row for each document and each item it holds: ``doc_id``, ``item_id``, ``n_shingles``, ``n_shared``, ``containment``.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; case of A-Z doesn't matter.  Items of fewer than five words are
-    too short to prove a leak and find nothing, as do null texts.  Rows that repeat are
-    reported as often as they occur.  Items go to the tasks in blocks of
+    too short to prove a leak and find nothing, as do null texts.  With ``short_items``,
+    they are reported too, with ``n_shingles`` 1, where their whole word sequence
+    stands.  Rows that repeat are reported as often as they occur.  Items go to the tasks in blocks of
     ``items_at_once``, one pass over the documents for each block.
     """
     def searched(block: list[tuple[int, bytes]]) -> DataFrame:
@@ -113,7 +129,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS
             index = _Index(block)
             for batch in batches:
                 found = [(doc, *hit) for doc, data in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]))
-                         for hit in index.search(shingle_set(data.lower(), WIDTH))]
+                         for hit in chain(index.search(shingle_set(data.lower(), WIDTH)),
+                                          index.search_short(data.lower()) if short_items else ())]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
                                                      ["doc_id", "item_id", "n_shingles", "n_shared"])
@@ -125,5 +142,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Items of the table ``benchmark`` inside documents of the table ``documents``."""
-    return find_leaks(spark.read.parquet(f"{base_dir}/documents.parquet"), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    """Items of the table ``benchmark`` inside documents of the table ``documents``, short ones included."""
+    return find_leaks(spark.read.parquet(f"{base_dir}/documents.parquet"), spark.read.parquet(f"{base_dir}/benchmark.parquet"),
+                      short_items=True)

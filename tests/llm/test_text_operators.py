@@ -150,6 +150,15 @@ def test_mix_reaches_targets(docs):
         assert abs(rows.target.iloc[0] - target) < 1e-6 * target and abs(rows.taken.sum() - target) <= 8 * (1 + size[source] // 500)
 
 
+def test_short_items_are_found_by_their_word_sequence(spark, tmp_path):
+    texts = ["What is\tPi ?", "so what is pi ? he said and left", "what is a pi ?", "pi", "", None]
+    items = [(0, "what is pi ?"), (1, "PI"), (2, "is pi"), (3, " "), (4, None), (5, "he said and left"), (6, "so what is pi ? he said and left")]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(spark, str(tmp_path)).collect()}
+    assert found == {(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 2), (1, 5), (1, 6), (2, 1), (3, 1)}
+
+
 @pytest.mark.parametrize("sizes, targets", [
     ([500, 200], [750, 300]),
     ([500, 200, 100], [750, 300, 150]),
