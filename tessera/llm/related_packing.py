@@ -14,6 +14,7 @@ brings those with the same rare words together.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.textcodes import text_bytes
+from tessera.llm.word_cache import WordCache
 from tessera.session import job_path
 from tessera.sources import save_table
 
@@ -36,8 +38,6 @@ SHARD_DOCUMENTS = 8192
 TASK_TOKENS = 64_000_000
 #: How fast a repeated term stops counting, and how much long documents are held back.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-# Words whose ids a task remembers, and the longest of them in bytes.
-KNOWN_WORDS, KNOWN_BYTES = 500_000, 64
 
 
 class WordEncoder:
@@ -47,25 +47,22 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        # Tasks already use all cores; threads of the tokenizer would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(set(words))
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found))
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-        for word in new:
-            if len(word) > KNOWN_BYTES:
-                del self.known[word]
-        return ids
+        self.known = WordCache(self._find)
+
+    def _find(self, words: list[bytes]) -> Iterator[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return (array("I", e.ids).tobytes() for e in found)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text, as little-endian 32-bit numbers."""
+        split = [text.split() for text in texts]
+        ids = self.known.values(set().union(*split))
+        return [np.frombuffer(b"".join(map(ids.__getitem__, words)), "<u4") for words in split]
 
 
 @lru_cache(maxsize=2)
@@ -84,7 +81,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int = END_ID) ->
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                found = [np.append(encoder.encode(text), np.uint32(end_id)) for text in text_bytes(part["text"])]
+                found = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(list(text_bytes(part["text"])))]
                 top = [np.unique(ids)[-2:].tolist() for ids in found]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), pa.array([t[-1] << 32 | t[0] for t in top], pa.int64()),

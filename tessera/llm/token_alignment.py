@@ -16,7 +16,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.word_cache import WordCache
 from tessera.session import job_path
 from tessera.sources import save_table
 
 VOCABULARY_A, VOCABULARY_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PIECE_TOKENS = 1_000_000
-# Words whose tokens a task remembers, and the longest of them in characters.
-KNOWN_WORDS, KNOWN_LENGTH = 300_000, 64
+TEXTS_AT_ONCE = 64
 
 #: White space as tokenizers see it: four control characters that Python counts too are none.
 SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -47,6 +48,8 @@ class TokenPair:
     """
 
     def __init__(self, path_a: str, path_b: str):
+        # Tasks already use all cores; threads of the tokenizer would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -61,34 +64,28 @@ class TokenPair:
                         for i in range(self.size_a)]
         pieces = [self.b.id_to_piece(i) for i in range(self.size_b)]
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
         self.cuts = not any(re.search(rf"{OTHER} ", p.replace("▁", " ")) for p in pieces)
-        self.known: dict[str, tuple[bytes, bytes, bytes, bytes] | None] = {}
+        self.known = WordCache(self._find)
 
-    def _look_up(self, words: list[str]) -> None:
-        """Remember the tokens of words that start with a blank; None where their bytes aren't the word's."""
+    def _find(self, words: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        """Ids of words that start with a blank; None where their tokens' bytes aren't the word's."""
         for word, a, b in zip(words, self.a.encode_batch_fast(words, add_special_tokens=False),
                               self.b.encode([w[1:] for w in words], num_threads=1)):
-            in_a, in_b = [self.bytes_a[i] for i in a.ids], [self.bytes_b[i] for i in b]
-            same = b"".join(in_a) == b"".join(in_b) == word.encode()
-            self.known[word] = (np.array(a.ids, "<i4").tobytes(), np.array([len(t) for t in in_a], "<i4").tobytes(),
-                                np.array(b, "<i4").tobytes(), np.array([len(t) for t in in_b], "<i4").tobytes()) if same else None
-
-    def encode(self, text: str) -> list[np.ndarray]:
-        """Ids and ends of A's tokens, then of B's; all empty where the tokens don't give the text back."""
-        words = CUT.split(" " + text) if text and self.cuts else [" " + text] if text else []
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(set(words))
-        for at in range(0, len(new), 4096):
-            self._look_up(new[at : at + 4096])
-        found = list(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > KNOWN_LENGTH:
-                del self.known[word]
-        if None in found:
-            found = []
-        a, a_sizes, b, b_sizes = (np.frombuffer(b"".join([f[i] for f in found]), "<i4") for i in range(4))
-        return [a, np.cumsum(a_sizes, dtype=np.int64), b, np.cumsum(b_sizes, dtype=np.int64)]
+            a, data = a.ids, word.encode()
+            same = b"".join(map(self.bytes_a.__getitem__, a)) == data == b"".join(map(self.bytes_b.__getitem__, b))
+            yield (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
+
+    def encode(self, texts: list[str]) -> Iterator[list[np.ndarray]]:
+        """Of each text, ids and ends of A's tokens, then of B's; all empty where the tokens don't give the text back."""
+        split = [(CUT.split(" " + text) if self.cuts else [" " + text]) if text else [] for text in texts]
+        known = self.known.values(set().union(*split))
+        for words in split:
+            tokens = list(map(known.__getitem__, words))
+            if None in tokens:
+                tokens = []
+            a, b = (np.frombuffer(b"".join([t[side] for t in tokens]), "<i4") for side in (0, 1))
+            yield [a, np.cumsum(self.sizes_a[a]), b, np.cumsum(self.sizes_b[b])]
 
 
 @lru_cache(maxsize=2)
@@ -121,18 +118,29 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, piece_tokens: int =
     """Groups of tokens that cover the same bytes, in one row per piece of a text.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``a_ids`` and ``b_ids`` (the tokens of the piece's groups),
-    ``a_ends`` and ``b_ends`` (how many of them each group and those before it hold).  The
-    rows of a text follow each other.
+    ``a_ends`` and ``b_ends`` (how many of them each group and those before it hold).
 
     A text that is null or empty, or that the tokens of A or B don't give back, has one row
     with empty lists.  Repeated rows are aligned as often as they occur.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = token_pair(path_a, path_b)
-        for batch in batches:
-            rows, held = [], 0
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                a_ids, a, b_ids, b = pair.encode(text.as_py() or "")
+        for rows in _some(_aligned_pieces(batches, path_a, path_b, piece_tokens), lambda row: len(row[2]) + len(row[3])):
+            docs, pieces, *lists = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(pieces, pa.int32()), *map(_lists, lists)],
+                                             ["doc_id", "piece", "a_ids", "b_ids", "a_ends", "b_ends"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        align, "doc_id long, piece int, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>")
+
+
+def _aligned_pieces(batches: Iterator[pa.RecordBatch], path_a: str, path_b: str, piece_tokens: int) -> Iterator[tuple]:
+    """Rows of :func:`align_tokens`, text by text."""
+    pair = token_pair(path_a, path_b)
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            texts = [text or "" for text in part["text"].to_pylist()]
+            for doc, (a_ids, a, b_ids, b) in zip(part["doc_id"].to_pylist(), pair.encode(texts)):
                 a_from, b_from, a_at, b_at, piece = 0, 0, 0, 0, 0
                 for a_to, b_to in zip(*map(np.ndarray.tolist, merge_cuts(a, b, piece_tokens))):
                     _, in_a, in_b = np.intersect1d(a[a_at:a_to], b[b_at:b_to], assume_unique=True, return_indices=True)
@@ -140,79 +148,71 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, piece_tokens: int =
                     a_at, b_at = a_to, b_to
                     if len(a_ends) or not len(a):
                         last_a, last_b = (a_ends[-1], b_ends[-1]) if len(a_ends) else (0, 0)
-                        rows.append((doc, piece, a_ids[a_from:last_a], b_ids[b_from:last_b], a_ends - a_from, b_ends - b_from))
+                        yield doc, piece, a_ids[a_from:last_a], b_ids[b_from:last_b], a_ends - a_from, b_ends - b_from
                         a_from, b_from, piece = last_a, last_b, piece + 1
-                        held += len(rows[-1][2]) + len(rows[-1][3])
-                    if held > piece_tokens or len(rows) == 1000:
-                        yield _alignment_rows(rows)
-                        rows, held = [], 0
-            if rows:
-                yield _alignment_rows(rows)
-
-    return docs.select("doc_id", "text").mapInArrow(
-        align, "doc_id long, piece int, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>")
 
 
-def _alignment_rows(rows: list[tuple]) -> pa.RecordBatch:
-    docs, pieces, *lists = zip(*rows)
-    return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(pieces, pa.int32()), *map(_lists, lists)],
-                                      ["doc_id", "piece", "a_ids", "b_ids", "a_ends", "b_ends"])
+def _some(rows: Iterator[tuple], size: Callable[[tuple], int]) -> Iterator[list[tuple]]:
+    """``rows`` in lists of a bounded total ``size``, a single large row by itself."""
+    some, held = [], 0
+    for row in rows:
+        some.append(row)
+        held += size(row) + 1
+        if held > PIECE_TOKENS:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
 
 
 def _lists(parts: tuple[np.ndarray, ...]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).astype(np.int32, copy=False)))
 
 
-def summarize_alignment(aligned: DataFrame, size_a: int, size_b: int) -> DataFrame:
-    """One row per text of :func:`align_tokens`: ``doc_id``, ``n_a``, ``n_b``, ``n_groups``,
+def alignment_summaries(docs: DataFrame, path_a: str, path_b: str, piece_tokens: int = PIECE_TOKENS) -> DataFrame:
+    """One row per text, from the rows of :func:`align_tokens`: ``doc_id``, ``n_a`` and ``n_b`` (tokens), ``n_groups``,
     ``groups_sha256`` and ``links``.
 
     A link is a token of A and one of B that end together, the last two of each group, written as
     ``a * size_b + b``.  The digest is that of all groups as text, ``a1,a2|b1;a3|b2,b3``; without tokens it is ''.
     """
-    if size_a * size_b > 1 << 31:
-        raise ValueError("a pair of token ids doesn't fit into 32 bits")
+    def written_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        pair = token_pair(path_a, path_b)
+        if pair.size_a * pair.size_b > 1 << 31:
+            raise ValueError("a pair of token ids doesn't fit into 32 bits")
+        # What to write for each id inside a group and at the end of its side, for A and then for B.
+        words = [f"{i}{mark}" for size, last in ((pair.size_a, "|"), (pair.size_b, ";")) for i in range(size) for mark in (",", last)]
+        pieces = _aligned_pieces(batches, path_a, path_b, piece_tokens)
+        row = next(pieces, None)
+        while row:
+            doc, n_a, n_b, digest, links = row[0], 0, 0, hashlib.sha256(), []
+            while row:
+                _, piece, a, b, a_ends, b_ends = row
+                # Each token's place in the text: all tokens of its own side before it, and the other side's of the groups written.
+                places_a = np.arange(len(a)) + np.repeat(np.append(0, b_ends)[:-1], np.diff(a_ends, prepend=0))
+                places_b = np.arange(len(b)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))
+                order = np.empty(len(a) + len(b), np.int64)
+                order[places_a], order[places_b] = 2 * a.astype(np.int64), 2 * (b.astype(np.int64) + pair.size_a)
+                order[places_a[a_ends - 1]] += 1
+                order[places_b[b_ends - 1]] += 1
+                digest.update((";" * (piece > 0) + "".join(map(words.__getitem__, order.tolist()))[:-1]).encode())
+                n_a, n_b = n_a + len(a), n_b + len(b)
+                links.append((a[a_ends - 1].astype(np.int64) * pair.size_b + b[b_ends - 1]).astype(np.int32))
+                row = next(pieces, None)
+                if row and row[1] == 0:
+                    break
+            yield doc, n_a, n_b, digest.hexdigest() if n_a else "", np.concatenate(links)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # What to write for each id inside a group and at the end of its side, for A and then for B.
-        words = [f"{i}{mark}" for size, last in ((size_a, "|"), (size_b, ";")) for i in range(size) for mark in (",", last)]
-        texts = []
-
-        def summaries() -> pa.RecordBatch:
-            docs, n_a, n_b, digests, links = zip(*texts)
-            found = [np.concatenate(parts) for parts in links]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
-                 pa.array([len(f) for f in found], pa.int64()),
-                 pa.array([d.hexdigest() if n else "" for n, d in zip(n_a, digests)]), _lists(found)],
+        for rows in _some(written_texts(batches), lambda row: len(row[4])):
+            docs, n_a, n_b, digests, links = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, pa.int64()) for c in (docs, n_a, n_b, list(map(len, links)))), pa.array(digests), _lists(links)],
                 ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
-        for batch in batches:
-            columns = [batch[c] for c in ("a_ids", "b_ids", "a_ends", "b_ends")]
-            for row, (doc, piece) in enumerate(zip(batch["doc_id"].to_pylist(), batch["piece"].to_pylist())):
-                a, b, a_ends, b_ends = (c[row].values.to_numpy() for c in columns)
-                if piece == 0:
-                    if len(texts) == 1000:
-                        yield summaries()
-                        texts = []
-                    texts.append([doc, 0, 0, hashlib.sha256(), []])
-                text = texts[-1]
-                text[4].append(a[a_ends - 1] * size_b + b[b_ends - 1])
-                if not len(a):
-                    continue
-                in_a, in_b = (np.repeat(np.arange(len(e)), np.diff(e, prepend=0)) for e in (a_ends, b_ends))
-                order = np.empty(len(a) + len(b), np.int64)
-                order[np.arange(len(a)) + np.append(0, b_ends)[in_a]] = 2 * a + np.isin(np.arange(1, len(a) + 1), a_ends, kind="table")
-                order[np.arange(len(b)) + a_ends[in_b]] = 2 * (size_a + b) + np.isin(np.arange(1, len(b) + 1), b_ends, kind="table")
-                written = "".join(map(words.__getitem__, order.tolist()))
-                text[3].update((";" * (piece > 0) + written[:-1]).encode())
-                text[1] += len(a)
-                text[2] += len(b)
-        if texts:
-            yield summaries()
-
-    return aligned.mapInArrow(summarize, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        summarize, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>")
 
 
 def link_counts(summaries: DataFrame, size_b: int) -> DataFrame:
@@ -234,10 +234,8 @@ def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     ones of their token of B, and the sum of all links' frequencies.  ``TOKENIZER_DIR`` holds the vocabularies.
     """
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (VOCABULARY_A, VOCABULARY_B)]
-    pair = token_pair(*paths)
-    aligned = align_tokens(spark.read.parquet(f"{base_dir}/documents.parquet"), *paths)
-    texts = save_table(summarize_alignment(aligned, pair.size_a, pair.size_b), job_path(spark, "token_alignment", base_dir))
-    counts = link_counts(texts, pair.size_b).orderBy("link").toArrow()
+    texts = save_table(alignment_summaries(spark.read.parquet(f"{base_dir}/documents.parquet"), *paths), job_path(spark, "token_alignment", base_dir))
+    counts = link_counts(texts, token_pair(*paths).size_b).orderBy("link").toArrow()
     known, counted, best = (counts[c].to_numpy() for c in ("link", "count", "is_best"))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

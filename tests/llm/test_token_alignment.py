@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tessera.llm.token_alignment import align_tokens, link_counts, merge_cuts, summarize_alignment, token_pair
+from tessera.llm.token_alignment import align_tokens, alignment_summaries, link_counts, merge_cuts, token_pair
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +65,7 @@ def test_summaries_and_counts(spark, paths):
     texts = [t for t in TEXTS if len(t or "") < 1000] * 2
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pair = token_pair(*paths)
-    summaries = summarize_alignment(align_tokens(docs, *paths, piece_tokens=9), pair.size_a, pair.size_b)
+    summaries = alignment_summaries(docs, *paths, piece_tokens=9)
     links = Counter()
     for row in summaries.collect():
         a, b, groups = merged(texts[row["doc_id"]], paths)
@@ -95,4 +95,4 @@ def test_merge_pieces_have_equal_work():
 
 def test_empty_table(spark, paths):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert summarize_alignment(align_tokens(docs, *paths), 50257, 32000).collect() == []
+    assert align_tokens(docs, *paths).collect() == alignment_summaries(docs, *paths).collect() == []
