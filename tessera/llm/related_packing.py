@@ -14,6 +14,7 @@ brings those with the same rare words together.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.textcodes import text_bytes
-from tessera.llm.word_cache import WordCache
+from tessera.llm.word_cache import WordCache, printable_bytes
 from tessera.session import job_path
 from tessera.sources import save_table
 
@@ -39,6 +40,12 @@ TASK_TOKENS = 64_000_000
 #: How fast a repeated term stops counting, and how much long documents are held back.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
+WORD_END = "</w>"
+#: Words of ASCII characters and Latin letters with accents, up to U+017F, without the start of a special token.
+LATIN_WORD = re.compile(r"(?!.*<\|)[!-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017E]+")
+#: How the vocabulary's makers split such words: English endings, letters, single digits, and the rest.
+WORD_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00DF-\u017F]+|[0-9]|[^a-z0-9\u00DF-\u017F]+")
+
 
 class WordEncoder:
     """Token ids of whole texts, for a vocabulary whose tokens never hold white space.
@@ -52,11 +59,28 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merger = self._word_merger()
         self.known = WordCache(self._find)
 
+    def _word_merger(self):
+        """The same vocabulary for a faster library, in which a blank marks a word's end."""
+        import tiktoken
+
+        byte_of = printable_bytes()
+        ranks = {}
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            ends = token.endswith(WORD_END) and token != WORD_END
+            ranks[bytes(byte_of[c] for c in (token[: -len(WORD_END)] if ends else token)) + b" " * ends] = i
+        return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
     def _find(self, words: list[bytes]) -> Iterator[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return (array("I", e.ids).tobytes() for e in found)
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            # Other scripts, marks and special tokens are left to the tokenizer itself.
+            if LATIN_WORD.fullmatch(text):
+                yield array("I", self.merger.encode_ordinary(" ".join(WORD_PARTS.findall(text.lower())) + " ")).tobytes()
+            else:
+                yield array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, as little-endian 32-bit numbers."""

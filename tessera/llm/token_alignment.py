@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.word_cache import WordCache
+from tessera.llm.word_cache import WordCache, printable_bytes
 from tessera.session import job_path
 from tessera.sources import save_table
 
@@ -55,10 +55,7 @@ class TokenPair:
 
         self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
         self.a.encode_special_tokens = True
-        # Byte-level vocabularies write the bytes without a printable character as U+0100 and following.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in printable]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        byte_of = printable_bytes()
         self.size_a, self.size_b = self.a.get_vocab_size(), self.b.get_piece_size()
         self.bytes_a = [bytes(byte_of[c] for c in self.a.id_to_token(i)) if all(c in byte_of for c in self.a.id_to_token(i)) else b""
                         for i in range(self.size_a)]

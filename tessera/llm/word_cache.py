@@ -1,11 +1,21 @@
-"""Look words up once: a bounded memory of what a slow function gives for each word."""
+"""Words of tokenizers: a bounded memory of what a slow function gives for each word."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
 # Words remembered in each of two generations, and the longest of them.
-KNOWN_WORDS, KNOWN_LENGTH = 300_000, 64
+KNOWN_WORDS, KNOWN_LENGTH = 150_000, 64
+
+
+def printable_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable characters of Latin-1 stand for themselves, U+0100 and following for the other bytes.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class WordCache:

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from tessera.llm.related_packing import LexicalIndex, encode_documents, fill_sequences, pack_related
+from tessera.llm.related_packing import LexicalIndex, encode_documents, fill_sequences, pack_related, word_encoder
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,14 @@ def test_ids_equal_those_of_the_tokenizer(spark, vocabulary):
         assert ids == [*tokenizer.encode(TEXTS[row["doc_id"]] or "", add_special_tokens=False).ids, 2]
 
 
+def test_words_equal_those_of_the_tokenizer(vocabulary):
+    encoder, rng = word_encoder(vocabulary), random.Random(2)
+    letters = "aabcdeeefghiilmnoorssttuvwy''.,-0123éèüßñÀŒſıİK|<>"
+    words = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 14))) for _ in range(30_000)]
+    for word, ids in zip(words, encoder.encode([w.encode() for w in words])):
+        assert ids.tolist() == encoder.tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_pieces_give_the_documents_back(spark, vocabulary, tmp_path):
     rows = [(i, text, "x") for i, text in enumerate(TEXTS)] + [(3, "one", "y"), (None, "no id", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
