@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.plans import reference_sql, trips
 from tessera.plans.trips import merge
 from tessera.sources import read_table
+from tessera.sources.tables import SCHEMAS
 from tessera.streaming import ride_counts
 from tests.conftest import assert_same_rows
 
@@ -63,6 +65,32 @@ def test_stream_daily_counts_match_and_survive_rerun(spark, sf, duck):
     assert_same_rows(again, duck, sql, ["ride_date", "member_casual"])
 
 
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0], [1, 2, 0]])
+def test_stream_counts_a_ride_once_on_any_date(spark, order):
+    """Re-exports with another start date, in one batch, in many, in any order and with a restart between."""
+    def row(ride, day, minutes, rider="member"):
+        start = datetime.datetime(2020, 2, day, 8)
+        return (ride, "docked_bike", start, start + datetime.timedelta(minutes=minutes), "A", 1, "B", 2, 41.9, -87.6, 41.9, -87.6, rider)
+
+    # Rides made up for the test: "moved" leaves its first date empty, "back" returns to it.
+    exports = [
+        [row("moved", 1, 10), row("back", 2, 10), row("stays", 2, 5)],
+        [row("moved", 3, 20), row("back", 4, 20), row("stays", 2, 5)],
+        [row("back", 2, 60 * 72), row("new", 3, 7, "casual")],
+    ]
+    source, root = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="stream-")
+    whole = tempfile.mkdtemp(prefix="exports-")
+    for number in order:
+        rows = spark.createDataFrame(exports[number], SCHEMAS["trips_new"]).coalesce(1)
+        rows.write.mode("append").parquet(source)
+        rows.write.mode("append").parquet(whole)
+        found = ride_counts.run_daily_counts(spark, source, root, max_files=1)
+    at_once = ride_counts.run_daily_counts(spark, whole, tempfile.mkdtemp(prefix="stream-"))
+    expected = [(datetime.date(2020, 2, 2), "member", 2, 60 * 5 + 3600 * 72), (datetime.date(2020, 2, 3), "casual", 1, 420),
+                (datetime.date(2020, 2, 3), "member", 1, 1200)]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, at_once.collect())) == expected
+
+
 def test_approx_quantiles_are_group_values_within_rank_error(spark, sf):
     approx = trips.ride_length_quantiles_approx(spark, sf).collect()
     r = trips.rides(spark, sf).withColumn("year", F.year("ride_date")).withColumn(
