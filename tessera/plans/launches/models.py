@@ -1,22 +1,23 @@
 """Landing classifiers on the standardised launch features.
 
-Fitting uses MLlib estimators (distributed gradient and tree aggregation);
-cross-validation fits every (fold, grid point) pair concurrently over a hash
-fold column, so folds are repeatable.  The nearest-neighbour classifier uses the blocked
+Single models are fitted by MLlib estimators (distributed gradient aggregation).  The
+grid searches share one table of rows, dealt exactly into test rows and ten folds with
+equal shares of both classes.  Searches for trees and kernel machines fit all settings and
+folds together (:mod:`tessera.operators.trees`, :mod:`tessera.operators.kernel_svm`); those for logistic
+regression and linear machines submit their few fits concurrently.  The nearest-neighbour classifier uses the blocked
 exact search of :mod:`tessera.operators.knn`; its cross-validation answers
 all folds in one job by copying each training row into the fold groups it
 trains.
-
-Support vector machines are linear: MLlib has no kernel SVM.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.util import inheritable_thread_target
 
+from tessera.operators.kernel_svm import Kernel, fit_machines, landmark_rows, score_machines
 from tessera.operators.knn import nearest_neighbours, vote
 from tessera.operators.ordering import rank_small
-from tessera.plans.launches.features import model_input
+from tessera.operators.trees import TEST_FOLD, grow_forest, score_forest, tree_plans
+from tessera.plans.launches.features import BOOLEAN_FEATURES, FOLDS, NUMERIC_FEATURES, model_input, search_input
 
-FOLDS = 10
-FOLD_SEED = 7
 # Model fits submitted at once during cross-validation.
 PARALLEL_FITS = 8
 # Training rows per partition of the cached cross-validation input (at most
@@ -40,7 +41,14 @@ SVM_C = [float(c) for c in np.logspace(-3, 3, 5)]
 TREE_DEPTHS = list(range(2, 19, 2))
 TREE_LEAVES = [1, 2, 4]
 TREE_IMPURITY = ["gini", "entropy"]
-TREE_SUBSETS = ["all", "sqrt"]
+TREE_SPLITTERS = ["best", "random"]
+TREE_SPLITS = [2, 5, 10]
+# Features tried per node: all, or as many as the square root of their number.
+TREE_SUBSETS = {"all": None, "sqrt": 3}
+SVM_KERNELS = ["linear", "rbf", "poly", "sigmoid"]
+SVM_GAMMA = [float(g) for g in np.logspace(-3, 3, 5)]
+# Training rows that kernel machines compare the others with.
+SVM_LANDMARKS = 64
 KNN_K = list(range(1, 11))
 KNN_P = [1, 2]
 # Columns that place a flight among others for the neighbour search.
@@ -53,10 +61,6 @@ GRID_SCHEMA = T.StructType([
 ])
 
 
-def _fold(df: DataFrame) -> DataFrame:
-    return df.withColumn("fold", F.pmod(F.xxhash64("FlightNumber", F.lit(FOLD_SEED)), F.lit(FOLDS)).cast("int"))
-
-
 def _sized(df: DataFrame, n_rows: int) -> DataFrame:
     """``df`` in as many partitions as its rows need at ``ROWS_PER_PARTITION``.
 
@@ -72,11 +76,9 @@ def _accuracy(pred: DataFrame) -> float | None:
     return r
 
 
-def _train_test(spark: SparkSession, base_dir: str,
-                data: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
-    data = (data if data is not None else model_input(spark, base_dir)).withColumn(
-        "label", F.col("Class").cast("double"))
-    train = _fold(data.filter(F.col("split") == "train"))
+def _train_test(data: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    data = data.withColumn("label", F.col("Class").cast("double"))
+    train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
     return train, test, train.count()
 
@@ -90,7 +92,7 @@ def logistic_model(regularization_c: float, n_train: int) -> LogisticRegression:
 
 def logistic_landing_classifier(spark: SparkSession, base_dir: str, c: float = 1.0) -> DataFrame:
     """Probability and predicted landing class of each test launch."""
-    train, test, n = _train_test(spark, base_dir)
+    train, test, n = _train_test(model_input(spark, base_dir))
     model = logistic_model(c, n).fit(train)
     prob = vector_to_array("probability")[1]
     return model.transform(test).select(
@@ -153,15 +155,26 @@ def _best_index(scores: list[float | None]) -> int:
     return -max(known)[1] if known else -1
 
 
+def run_side_by_side(spark: SparkSession, function: Callable, tasks: list) -> list:
+    """Results of ``function`` for each task, ``PARALLEL_FITS`` at once.
+
+    Each call gets its own copy of this thread's Spark properties.  Calls that share one copy
+    overwrite each other's query ids while they run.
+    """
+    calls = [(inheritable_thread_target(spark)(function), task) for task in tasks]
+    with ThreadPool(min(PARALLEL_FITS, len(calls))) as pool:
+        return pool.map(lambda call: call[0](call[1]), calls, chunksize=1)
+
+
 def _cross_validate(spark, base_dir, method, estimator, grid, describe, data=None):
-    """Fit every grid point on 10 hash folds; ``describe`` names a point from its position and map.
+    """Fit every grid point on 10 folds; ``describe`` names a point from its position and map.
 
     All fold × grid fits are submitted together from a thread pool, so the
     cluster runs up to ``PARALLEL_FITS`` of them at once instead of waiting on
     the slowest fit of each fold in turn.  The training rows are cached once;
     each fold is a filter over that cache.
     """
-    train, test, n = _train_test(spark, base_dir, data)
+    train, test, n = _train_test(data if data is not None else search_input(spark, base_dir))
     train = _sized(train, n).cache()
     est = estimator(n)
     maps = grid(est, n)
@@ -179,9 +192,8 @@ def _cross_validate(spark, base_dir, method, estimator, grid, describe, data=Non
     tasks = list(itertools.product(folds, range(len(maps)))) if len(folds) > 1 else []
     totals = [0.0] * len(maps)
     if tasks:
-        with ThreadPool(min(PARALLEL_FITS, len(tasks))) as pool:
-            for i, score in pool.imap_unordered(inheritable_thread_target(spark)(fit_fold), tasks):
-                totals[i] += score
+        for i, score in run_side_by_side(spark, fit_fold, tasks):
+            totals[i] += score
     scores = [t / len(folds) if tasks else None for t in totals]
     best_i = _best_index(scores)
     # The last fit has all training rows, so penalties that depend on their number are set anew.
@@ -213,22 +225,52 @@ def linear_svm_grid_search(spark: SparkSession, base_dir: str, data: DataFrame |
                            lambda i, m: f"kernel=linear,C={SVM_C[i]:.4g}", data)
 
 
-def decision_tree_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None = None) -> DataFrame:
-    """10-fold CV accuracy of a single tree over criterion, depth, feature subset and leaf size."""
-    def estimator(n):
-        return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=1,
-                                      bootstrap=False, subsamplingRate=1.0, seed=FOLD_SEED)
+def _searched(spark: SparkSession, method: str, points: dict[tuple, str], scored: DataFrame, keys: list[str]) -> DataFrame:
+    """Grid rows from right predictions per point (``keys``) and fold; those of the test fold give the test accuracy."""
+    accuracy = {(tuple(r[k] for k in keys), r["fold"]): r["right"] / r["rows"] for r in scored.collect()}
+    scores = []
+    for point in points:
+        own = [accuracy[point, fold] for fold in range(1, FOLDS + 1) if (point, fold) in accuracy]
+        scores.append(sum(own) / len(own) if own else None)
+    best = _best_index(scores)
+    return _grid_rows(spark, method, list(points.values()), scores, accuracy.get((list(points)[best], TEST_FOLD)) if best >= 0 else None)
 
-    def grid(est, n):
-        return (ParamGridBuilder().addGrid(est.impurity, TREE_IMPURITY).addGrid(est.maxDepth, TREE_DEPTHS)
-                .addGrid(est.featureSubsetStrategy, TREE_SUBSETS)
-                .addGrid(est.minInstancesPerNode, TREE_LEAVES).build())
 
-    def describe(i, m):
-        d = {k.name: v for k, v in m.items()}
-        return (f"criterion={d['impurity']},max_depth={d['maxDepth']},"
-                f"max_features={d['featureSubsetStrategy']},min_samples_leaf={d['minInstancesPerNode']}")
-    return _cross_validate(spark, base_dir, "decision_tree", estimator, grid, describe, data)
+def svm_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None = None) -> DataFrame:
+    """10-fold CV accuracy of support vector machines over kernel, C and gamma; test accuracy of the best setting.
+
+    All rows are compared with ``SVM_LANDMARKS`` of the training rows; up to that many rows the kernels are exact.
+    """
+    data = data if data is not None else search_input(spark, base_dir)
+    kernels = [Kernel(name, gamma) for name in SVM_KERNELS for gamma in (SVM_GAMMA if name != "linear" else [1.0])]
+    points = {(k, c): f"kernel={kernel.name},C={penalty:.4g}" + (f",gamma={kernel.gamma:.4g}" if kernel.name != "linear" else "")
+              for k, kernel in enumerate(kernels) for c, penalty in enumerate(SVM_C)}
+    rows = data.withColumnRenamed("FlightNumber", "id")
+    train = rows.filter(F.col("fold") != TEST_FOLD)
+    n = train.count()
+    if not n:
+        return _grid_rows(spark, "svm", list(points.values()), [None] * len(points), None)
+    rows = _sized(rows, n).cache()
+    machines = fit_machines(rows, kernels, SVM_C, [*range(FOLDS + 1)], landmark_rows(train, SVM_LANDMARKS, 0))
+    found = _searched(spark, "svm", points, score_machines(rows, machines), ["kernel", "penalty"])
+    rows.unpersist()
+    return found
+
+
+def decision_tree_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None = None) -> DataFrame:
+    """10-fold CV accuracy of a decision tree over criterion, splitter, depth, feature subset and least sizes of
+    leaves and of nodes to split; test accuracy of the best setting."""
+    data = data if data is not None else search_input(spark, base_dir)
+    plans = tree_plans(TREE_IMPURITY, TREE_SPLITTERS, list(TREE_SUBSETS.values()), TREE_LEAVES)
+    names = {count: name for name, count in TREE_SUBSETS.items()}
+    points = {(i, depth, least): f"criterion={p.criterion},splitter={p.splitter},max_depth={depth},max_features={names[p.features]},"
+                                 f"min_samples_leaf={p.least_leaf},min_samples_split={least}"
+              for i, p in enumerate(plans) for depth in TREE_DEPTHS for least in TREE_SPLITS}
+    rows = _sized(data, data.count()).cache()
+    forest = grow_forest(rows, plans, [*range(FOLDS + 1)], len(NUMERIC_FEATURES + BOOLEAN_FEATURES), max(TREE_DEPTHS))
+    found = _searched(spark, "decision_tree", points, score_forest(rows, forest, TREE_DEPTHS, TREE_SPLITS), ["plan", "depth", "least_split"])
+    rows.unpersist()
+    return found
 
 
 def knn_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None = None) -> DataFrame:
@@ -238,9 +280,9 @@ def knn_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None =
     each training row is copied into the nine fold groups it trains, and the
     ten nearest neighbours give the votes of every k by prefix.
     """
-    train, test = _knn_frames(spark, base_dir, data)
-    train = _fold(train)
-    folds = F.array(*[F.lit(f) for f in range(FOLDS)])
+    data = data if data is not None else search_input(spark, base_dir)
+    train, _ = _knn_frames(spark, base_dir, data)
+    folds = F.array(*[F.lit(f) for f in range(1, FOLDS + 1)])
     queries = train.select(F.col("fold").cast("long").alias("group"),
                            F.col("FlightNumber").cast("long").alias("qid"), *POINT)
     refs = (train.select(F.explode(F.filter(folds, lambda f: f != F.col("fold"))).alias("group"),
@@ -270,13 +312,11 @@ def knn_grid_search(spark: SparkSession, base_dir: str, data: DataFrame | None =
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best setting of each tuned classifier with CV and test accuracy, best method first.
 
-    The model input is built once and shared by the four searches.  They run
-    one after another: each already keeps ``PARALLEL_FITS`` fits in flight,
-    and running them side by side was measured slower (more fits competing
-    for the same scheduler).
+    The searches share one table of rows and folds and run one after another: each
+    already keeps the cluster busy.
     """
-    data = model_input(spark, base_dir)
-    searches = [logistic_grid_search, linear_svm_grid_search, decision_tree_grid_search, knn_grid_search]
+    data = search_input(spark, base_dir)
+    searches = [logistic_grid_search, svm_grid_search, decision_tree_grid_search, knn_grid_search]
     best = None
     for search in searches:
         rows = search(spark, base_dir, data).filter("is_best").drop("is_best")

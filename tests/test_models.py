@@ -115,12 +115,13 @@ def test_tree_svm_and_comparison_agree_on_scores(spark, monkeypatch):
     """The comparison lists the best row of each search; small grids keep the test short."""
     monkeypatch.setattr(models, "TREE_DEPTHS", [2, 4])
     monkeypatch.setattr(models, "TREE_LEAVES", [1])
+    monkeypatch.setattr(models, "SVM_GAMMA", [0.1])
     monkeypatch.setattr(models, "SVM_C", [0.1, 1.0])
     monkeypatch.setattr(models, "LOGISTIC_C", [0.1])
     monkeypatch.setattr(models, "KNN_K", [1, 3])
     base = data_dir("sf0.01")
     best = {}
-    for search in (models.linear_svm_grid_search, models.decision_tree_grid_search):
+    for search in (models.linear_svm_grid_search, models.svm_grid_search, models.decision_tree_grid_search):
         rows = search(spark, base).collect()
         (top,) = [r for r in rows if r.is_best]
         assert top.cv_accuracy == max(r.cv_accuracy for r in rows) and 0 <= top.test_accuracy <= 1
@@ -128,7 +129,8 @@ def test_tree_svm_and_comparison_agree_on_scores(spark, monkeypatch):
     found = models.model_comparison(spark, base).collect()
     assert [r["rank"] for r in found] == [1, 2, 3, 4]
     assert all(a.test_accuracy >= b.test_accuracy for a, b in zip(found, found[1:]))
-    assert {r.method: (r.params, r.cv_accuracy, r.test_accuracy) for r in found if r.method in best} == best
+    assert {r.method: (r.params, r.cv_accuracy, r.test_accuracy) for r in found if r.method in best} == {
+        method: row for method, row in best.items() if method != "linear_svm"}
 
 
 def test_forecast_matches_newton_solution(spark, sf):
