@@ -14,7 +14,7 @@ is cut: a short source would miss its target by far without it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.textcodes import SPACE_PATTERN, WORD_PATTERN
@@ -50,6 +50,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
         "source", "source_size", F.least("full", F.col("common") * F.col("weight")).alias("target"))
 
 
+def exact_sum(column: str) -> Column:
+    """The sum of a column in millionths, which doesn't depend on the order of addition."""
+    return F.sum(F.col(column).cast("decimal(30,6)"))
+
+
 def apportion(parties: DataFrame, seats: str = "seats") -> DataFrame:
     """Add ``quota``: the seats of each party by Sainte-Laguë.
 
@@ -59,7 +64,7 @@ def apportion(parties: DataFrame, seats: str = "seats") -> DataFrame:
     for the seats that are left, so the work doesn't grow with the seats.
     """
     everywhere = Window.partitionBy()
-    votes, half = F.sum("votes").over(everywhere), F.count("*").over(everywhere) / 2
+    votes, half = exact_sum("votes").over(everywhere), F.count("*").over(everywhere) / 2
     bounded = parties.withColumns({
         "sure": F.when(F.col(seats) > half, F.floor(F.col("votes") * (F.col(seats) - half) / votes + 0.5)).otherwise(0),
         "most": F.floor(F.col("votes") * (F.col(seats) + half) / votes + 0.5) + 1})
@@ -100,7 +105,7 @@ def mix_documents(docs: DataFrame, seed: int = 0, keep: tuple[str, ...] = (), bl
         (F.first("target") >= F.first("source_size") * MOST_REPEATS).alias("is_full")).filter("length > 0")
     most = F.col("length") * MOST_REPEATS
     parties = lines.filter("not is_full").select(F.col("line").alias("party"), "length", "votes", F.round(
-        F.sum("votes").over(Window.partitionBy()) / block_words).cast("long").alias("seats"))
+        exact_sum("votes").over(Window.partitionBy()) / block_words).cast("long").alias("seats"))
     won = apportion(parties).select(F.col("party").alias("line"), "length", F.least(F.col("quota") * block_words, most).alias("words")).union(
         lines.filter("is_full").select("line", "length", most.alias("words")))
     in_line = Window.partitionBy("line").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)

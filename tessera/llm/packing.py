@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,6 +42,22 @@ def load_encoding(path: str):
                              special_tokens={"<|endoftext|>": len(ranks)})
 
 
+# The word pattern looks ahead from each white-space character, so a library call gets no longer run of them.
+SPACE_RUN = 100_000
+_SPACES = re.compile(rf"\s{{1,{SPACE_RUN}}}+")
+
+
+def token_ids(encoding, text: str) -> list[int]:
+    """Token ids of a text of any length; very long runs of white space are encoded in pieces, which give them back."""
+    ids, at = [], 0
+    if len(text) > SPACE_RUN:
+        for run in _SPACES.finditer(text):
+            if run.end() - run.start() == SPACE_RUN:
+                ids += encoding.encode_ordinary(text[at : run.end()])
+                at = run.end()
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 class _Capacities:
     """Rows by their free room, with a segment tree that finds the least sufficient room."""
 
@@ -129,7 +146,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = ROW_TOKENS, p
 
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), encoding.n_vocab - 1], kind)
+                ids = np.array([*token_ids(encoding, text.as_py() or ""), encoding.n_vocab - 1], kind)
                 pieces += [(doc.as_py(), at, ids[at : at + length]) for at in range(0, len(ids), length)]
                 pooled += len(ids)
                 if pooled >= pool_tokens:

@@ -179,6 +179,17 @@ def test_mix_takes_words_of_every_small_source(spark):
     assert abs(sources.taken.sum() - sources.target.sum()) <= 1
 
 
+def test_mix_does_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(9)
+    rows = [(i, "w " * rng.randint(1, 40), f"s{rng.randrange(90)}") for i in range(900)]
+    mixes = []
+    for tasks in (1, 7, 13):
+        rng.shuffle(rows)
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(tasks)
+        mixes.append(sorted((r.doc_id, r.taken, r.target) for r in mixing.mix_documents(docs, shard_words=100).collect()))
+    assert mixes[0] == mixes[1] == mixes[2]
+
+
 def test_apportionment_takes_the_highest_quotients(spark):
     votes = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.4}
     for seats in (1, 7, 100):
@@ -218,6 +229,19 @@ def test_packing_round_trip(docs):
     assert texts == {r.doc_id: r.text or "" for r in docs.collect() if r.doc_id is not None}
 
 
+def test_very_long_white_space_comes_back(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    texts = ["a" + space * 2_000_000 + "b" for space in (" ", "\n", "\t")] + [" \n" * 150_000, "x " * 100_000, " " * 99_999 + "y"]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    encoding, parts = packing.load_encoding(path), {}
+    for r in rows:
+        ids = np.frombuffer(r.input_ids, "<u2")
+        for doc, offset, start, end in zip(r.doc_ids, r.offsets, r.cu_lengths, r.cu_lengths[1:]):
+            parts.setdefault(doc, {})[offset] = ids[start:end]
+    for i, text in enumerate(texts):
+        assert encoding.decode(np.concatenate([parts[i][o] for o in sorted(parts[i])])[:-1].tolist()) == text
+
+
 def test_best_fit_takes_the_tightest_row():
     sizes = [6, 5, 4, 3, 2]
     assert [sorted(sizes[i] for i in row) for row in packing.best_fit(sizes, 10)] == [[4, 6], [2, 3, 5]]
