@@ -35,7 +35,7 @@ END_ID = 2
 LENGTH = 4096
 SHARD_TOKENS = 1_000_000
 SHARD_DOCUMENTS = 8192
-# Token ids that one task reads at most: 256 MB.
+# Token ids that one task reads: 128 MB.
 TASK_TOKENS = 64_000_000
 #: How fast a repeated term stops counting, and how much long documents are held back.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -59,6 +59,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Ids of small vocabularies take two bytes.
+        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.merger = self._word_merger()
         self.known = WordCache(self._find)
 
@@ -78,15 +80,15 @@ class WordEncoder:
             text = word.decode("utf-8", "replace")
             # Other scripts, marks and special tokens are left to the tokenizer itself.
             if LATIN_WORD.fullmatch(text):
-                yield array("I", self.merger.encode_ordinary(" ".join(WORD_PARTS.findall(text.lower())) + " ")).tobytes()
+                yield array(self.kind, self.merger.encode_ordinary(" ".join(WORD_PARTS.findall(text.lower())) + " ")).tobytes()
             else:
-                yield array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                yield array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text, as little-endian 32-bit numbers."""
+        """The ids of each text."""
         split = [text.split() for text in texts]
         ids = self.known.values(set().union(*split))
-        return [np.frombuffer(b"".join(map(ids.__getitem__, words)), "<u4") for words in split]
+        return [np.frombuffer(b"".join(map(ids.__getitem__, words)), self.kind) for words in split]
 
 
 @lru_cache(maxsize=2)
@@ -98,14 +100,14 @@ def word_encoder(path: str) -> WordEncoder:
 def encode_documents(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     """Columns ``doc_id``, ``rare`` (its two highest ids as one number), ``n_tokens`` and ``ids``.
 
-    ``ids`` holds little-endian 32-bit numbers, ``end_id`` last.  Null is the empty text.
+    ``ids`` holds little-endian numbers of 16 bits, or 32 for large vocabularies, ``end_id`` last.  Null is the empty text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                found = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(list(text_bytes(part["text"])))]
+                found = [np.append(ids, ids.dtype.type(end_id)) for ids in encoder.encode(list(text_bytes(part["text"])))]
                 top = [np.unique(ids)[-2:].tolist() for ids in found]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), pa.array([t[-1] << 32 | t[0] for t in top], pa.int64()),
@@ -124,9 +126,13 @@ class LexicalIndex:
     def __init__(self, documents: list[np.ndarray]):
         self.size = len(documents)
         lengths = np.array([len(d) for d in documents])
-        keys = np.concatenate(documents).astype(np.int64) << 32 | np.repeat(np.arange(self.size), lengths)
-        keys, times = np.unique(keys, return_counts=True)
-        tokens, holders = keys >> 32, keys & 0xFFFFFFFF
+        bits = self.size.bit_length()
+        keys = np.concatenate(documents).astype(np.int64) << bits | np.repeat(np.arange(self.size), lengths)
+        # Small numbers sort faster.
+        keys = np.sort(keys.astype(np.uint32) if keys.max() < 1 << 32 else keys)
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        times, keys = np.diff(firsts, append=len(keys)), keys[firsts].astype(np.int64)
+        tokens, holders = keys >> bits, keys & ((1 << bits) - 1)
         starts = np.flatnonzero(np.diff(tokens, prepend=-1))
         held = np.diff(starts, append=len(tokens))
         rarity = np.maximum(0, np.log((self.size - held + 0.5) / (held + 0.5)))
@@ -222,7 +228,7 @@ def pack_related(docs: DataFrame, vocabulary: str, work_path: str, length: int =
             for sequence in fill_sequences(texts, length):
                 offset = 0
                 for i, start, end in sequence:
-                    pieces.append((names[i], start, end - start, texts[i][start:end].tobytes(), len(texts[i]), number, offset))
+                    pieces.append((names[i], start, end - start, texts[i][start:end].astype("<u4").tobytes(), len(texts[i]), number, offset))
                     offset += end - start
                 number += 1
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
@@ -230,9 +236,9 @@ def pack_related(docs: DataFrame, vocabulary: str, work_path: str, length: int =
                                               ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for name, ids in zip(batch["doc_id"].to_pylist(), text_bytes(batch["ids"])):
+            for name, size, ids in zip(batch["doc_id"].to_pylist(), batch["n_tokens"].to_pylist(), text_bytes(batch["ids"])):
                 names.append(name)
-                texts.append(np.frombuffer(ids, "<u4"))
+                texts.append(np.frombuffer(ids, f"<u{len(ids) // size}"))
                 pooled += len(texts[-1])
                 if pooled >= shard_tokens or len(texts) == SHARD_DOCUMENTS:
                     yield packed()
@@ -243,7 +249,7 @@ def pack_related(docs: DataFrame, vocabulary: str, work_path: str, length: int =
     order = ["rare", "doc_id", "n_tokens"]
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // TASK_TOKENS)
     shards = encoded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    return shards.select("doc_id", "ids").mapInArrow(
+    return shards.select("doc_id", "n_tokens", "ids").mapInArrow(
         pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 

@@ -27,7 +27,7 @@ def test_ids_equal_those_of_the_tokenizer(spark, vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     for row in encode_documents(docs, vocabulary).collect():
-        ids = np.frombuffer(row["ids"], "<u4").tolist()
+        ids = np.frombuffer(row["ids"], "<u2").tolist()
         assert ids == [*tokenizer.encode(TEXTS[row["doc_id"]] or "", add_special_tokens=False).ids, 2]
 
 
@@ -43,7 +43,7 @@ def test_pieces_give_the_documents_back(spark, vocabulary, tmp_path):
     rows = [(i, text, "x") for i, text in enumerate(TEXTS)] + [(3, "one", "y"), (None, "no id", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     pieces = pack_related(docs, vocabulary, str(tmp_path), shard_tokens=20_000).collect()
-    whole = {r["doc_id"]: r["ids"] for r in encode_documents(docs, vocabulary).collect()}
+    whole = {r["doc_id"]: np.frombuffer(r["ids"], "<u2").astype("<u4").tobytes() for r in encode_documents(docs, vocabulary).collect()}
     sequences, found = {}, {}
     for p in pieces:
         assert len(p["ids"]) == 4 * p["length"] and len(whole[p["doc_id"]]) == 4 * p["doc_tokens"]
