@@ -248,6 +248,36 @@ def abc_classification(spark: SparkSession, base_dir: str, start: str = DEFAULT_
                       "revenue_share", "cumulative_share", "item_share", "abc_class")
 
 
+def abc_class_history(spark: SparkSession, base_dir: str, limits: tuple[float, float] = ABC_LIMITS) -> DataFrame:
+    """ABC class of each product over the twelve months up to every month, next to its class a month before.
+
+    A product's revenue of a month counts in that month and the eleven after it, so lines are read once.  All months are
+    ranked together in one distributed order; what the months before add to a rank or sum is taken off again.
+    """
+    lines, headers, products = _load(spark, base_dir, "order_lines", "order_headers", "products")
+    monthly = monthly_sales(window_lines(lines, headers, start="0001-01-01")).join(products.select("productCode"), "productCode", "left_semi")
+    windows = F.explode(F.transform(F.sequence(F.lit(0), F.lit(11)), lambda later: F.add_months("month", later)))
+    yearly = with_scalars(monthly, monthly.agg(F.max("month").alias("_last"))).select("productCode", "revenue", "_last", windows.alias("month")).filter(
+        F.col("month") <= F.col("_last")).groupBy("month", "productCode").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    ranked = ranked_running_total(yearly, [F.col("month"), F.col("revenue").desc(), F.col("productCode")], "revenue")
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = ranked.groupBy("month").agg(F.sum("revenue").alias("_all"), F.count("*").alias("_products")).select(
+        "month", "_all", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_all", "_products")))
+
+    def share(revenue: Column) -> Column:
+        return F.try_divide(revenue.cast("double") * 100.0, F.col("_all").cast("double"))
+
+    a, b = limits
+    # One row for each calendar month.
+    classed = ranked.join(F.broadcast(months), "month").select(
+        "month", "productCode", "revenue", (F.col("rank") - F.col("_products_before")).cast("int").alias("rank"),
+        share(F.col("revenue")).alias("revenue_share"), share(F.col("running_total") - F.col("_all_before")).alias("cumulative_share")).withColumn(
+        "abc_class", F.when(F.col("cumulative_share") <= a, "A").when(F.col("cumulative_share") <= b, "B").otherwise("C"))
+    before = Window.partitionBy("productCode").orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    return classed.withColumn("previous_class", F.when(follows, F.lag("abc_class").over(before)))
+
+
 def xyz_classification(spark: SparkSession, base_dir: str, start: str = DEFAULT_START) -> DataFrame:
     """Products classed by the variation of their monthly shipped quantity."""
     lines, headers, products = _load(spark, base_dir, "order_lines", "order_headers", "products")

@@ -14,7 +14,9 @@ a one-task window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -272,6 +274,11 @@ def launch_scatter_bins(spark: SparkSession, base_dir: str, flight_bin: int = 10
 # Map and dashboard tables
 
 
+DEEPEST_ZOOM = 18
+# Web maps end near the poles.
+MAP_LATITUDE = 85.0
+
+
 def launch_markers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marker rows: every labelled launch at its site's coordinates, coloured by class.
 
@@ -303,6 +310,30 @@ def site_marker_clusters(spark: SparkSession, base_dir: str, cell: float = 0.01)
                  F.sort_array(F.collect_set("LaunchSite")).alias("sites")))
 
 
+def marker_clusters_by_zoom(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marker clusters of every zoom level of a web map: the markers in one tile.
+
+    Tiles are nested, so markers are counted once, on the deepest level, and rolled up from there.
+    """
+    markers = launch_markers(spark, base_dir).filter("Latitude is not null and Longitude is not null")
+    a = F.radians(F.greatest(F.lit(-MAP_LATITUDE), F.least(F.lit(MAP_LATITUDE), F.col("Latitude"))))
+    side = 1 << DEEPEST_ZOOM
+
+    def tile(share: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(F.lit(side - 1), F.floor(share * side))).cast("bigint")
+
+    deepest = markers.groupBy(
+        tile((F.col("Longitude") + 180) / 360).alias("x"), tile((1 - F.log(F.tan(a) + 1 / F.cos(a)) / math.pi) / 2).alias("y")).agg(
+        F.count("*").alias("markers"), F.count_if(F.col("Class") == 1).alias("successes"), F.count_if(F.col("Class") == 0).alias("failures"),
+        F.sum("Latitude").alias("latitudes"), F.sum("Longitude").alias("longitudes"), F.collect_set("LaunchSite").alias("sites"))
+    levels = deepest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST_ZOOM))))
+    above = F.lit(DEEPEST_ZOOM) - F.col("zoom")
+    return levels.groupBy("zoom", F.call_function("shiftright", "x", above).alias("tile_x"), F.call_function("shiftright", "y", above).alias("tile_y")).agg(
+        *(F.sum(c).alias(c) for c in ("markers", "successes", "failures")),
+        (F.sum("latitudes") / F.sum("markers")).alias("latitude"), (F.sum("longitudes") / F.sum("markers")).alias("longitude"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("sites")))).alias("sites"))
+
+
 def pads_by_equator_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Launch pads ranked by closeness to the Equator (pads are a small fixed table)."""
     pads = read_table(spark, base_dir, "launchpads").select(
@@ -349,3 +380,15 @@ def dashboard_payload_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Smallest and largest payload mass (slider bounds)."""
     return selected_launches(spark, base_dir).agg(
         F.min("PayloadMass").alias("min_payload"), F.max("PayloadMass").alias("max_payload"))
+
+
+def payload_range_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launches and successes of each site up to each payload mass, so that any range is the difference of two rows.
+
+    The site ALL stands for all launches.  Only distinct masses, not launches, meet in a site's window.
+    """
+    masses = (selected_launches(spark, base_dir).filter(F.col("PayloadMass").isNotNull())
+              .select(F.explode(F.array_compact(F.array("LaunchSite", F.lit("ALL")))).alias("site"), "PayloadMass", "Class")
+              .groupBy("site", "PayloadMass").agg(F.count("*").alias("launches"), F.sum("Class").alias("successes")))
+    up_to = Window.partitionBy("site").orderBy("PayloadMass").rowsBetween(Window.unboundedPreceding, 0)
+    return masses.select("site", "PayloadMass", *(F.sum(c).over(up_to).alias(c) for c in ("launches", "successes")))

@@ -141,6 +141,18 @@ def rides_by_rider_type(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.avg("ride_length").cast("double").alias("mean_ride_length")))
 
 
+def rides_with_group_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ride next to the number and mean length of all rides of its rider type and year.
+
+    The groups are two rider types by year, so their figures are sent to all tasks and rides stay where they are.
+    """
+    columns = ["ride_id", "member_casual", "year", "ride_length"]
+    own = save_table(rides(spark, base_dir, *columns), job_path(spark, "rides_with_group_means", base_dir))
+    groups = own.groupBy("member_casual", "year").agg(
+        F.count("*").alias("number_of_rides"), F.avg("ride_length").alias("average_ride_length"))
+    return own.join(F.broadcast(groups), ["member_casual", "year"]).select(*columns, "number_of_rides", "average_ride_length")
+
+
 def ride_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, exact median, longest and shortest ride per rider type."""
     r = rides(spark, base_dir, "member_casual", "ride_length")
@@ -248,7 +260,7 @@ def yearly_ride_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_ride_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rides per rider type, year and month with change from the previous month of that year."""
-    monthly = (rides(spark, base_dir)
+    monthly = (rides(spark, base_dir, "member_casual", "ride_date", "ride_length")
                .groupBy("member_casual", F.year("ride_date").alias("year"),
                         F.month("ride_date").alias("month_number"))
                .agg(F.count(F.lit(1)).alias("rides"),
@@ -290,7 +302,7 @@ def ride_length_quantiles_approx(spark: SparkSession, base_dir: str,
     1/accuracy) and merges sketches across partitions, so it scales to any
     group size; every reported value is a value of the group.
     """
-    return (rides(spark, base_dir)
+    return (rides(spark, base_dir, "member_casual", "ride_date", "ride_length")
             .groupBy("member_casual", F.year("ride_date").alias("year"),
                      F.month("ride_date").alias("month_number"))
             .agg(F.count(F.lit(1)).alias("rides"),

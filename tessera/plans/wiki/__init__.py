@@ -13,11 +13,15 @@ exploding, so no shuffle is needed until a report aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.html import (attribute, cell_text, decode_entities, elements,
                                     empty_as_null, first_link_text, without)
+from tessera.functions.html_tables import table_cells
 from tessera.operators.ordering import rank_small
 from tessera.session import job_path
 from tessera.sources import read_table, export_csv, save_table
@@ -130,6 +134,21 @@ def wiki_table_headers(spark: SparkSession, base_dir: str) -> DataFrame:
                     "column_name"))
 
 
+def html_table_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every table of every page as a grid of cell texts, nested tables and spanning cells resolved."""
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for page, html in zip(batch["page_id"].to_pylist(), batch["html"]):
+                found = list(zip(*table_cells(html.as_py())))
+                if found:
+                    types = [pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.string()]
+                    yield pa.RecordBatch.from_arrays([pa.array([page] * len(found[0]), pa.int64()), *map(pa.array, found, types)],
+                                                     ["page_id", "table_no", "row_no", "column_no", "is_header", "text"])
+
+    return read_table(spark, base_dir, "launch_pages").select("page_id", "html").mapInArrow(
+        cells, "page_id long, table_no int, row_no int, column_no int, is_header boolean, text string")
+
+
 def page_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title of each fetched page (null when it has none)."""
     pages = read_table(spark, base_dir, "launch_pages")
