@@ -41,16 +41,17 @@ TASK_TOKENS = 64_000_000
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 WORD_END = "</w>"
-#: Words of ASCII characters and Latin letters with accents, up to U+017F, without the start of a special token.
-LATIN_WORD = re.compile(r"(?!.*<\|)[!-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017E]+")
-#: How the vocabulary's makers split such words: English endings, letters, single digits, and the rest.
-WORD_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00DF-\u017F]+|[0-9]|[^a-z0-9\u00DF-\u017F]+")
+#: Texts of ASCII characters and Latin letters with accents, up to U+017E.
+LATIN_TEXT = re.compile(r"[\t-\r -~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017E]*+")
+#: How the vocabulary's makers split such texts: English endings, letters, single digits, and the rest.
+WORD_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00DF-\u017F]+|[0-9]|[^\sa-z0-9\u00DF-\u017F]+")
 
 
 class WordEncoder:
     """Token ids of whole texts, for a vocabulary whose tokens never hold white space.
 
-    Such a tokenizer treats each word by itself, so a word's ids are looked up once.
+    Such a tokenizer treats each word by itself.  A faster library merges the words of Latin texts.  Other
+    scripts, marks and special tokens are left to the tokenizer, which looks each word up once.
     """
 
     def __init__(self, path: str):
@@ -76,19 +77,22 @@ class WordEncoder:
         return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
     def _find(self, words: list[bytes]) -> Iterator[bytes]:
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            # Other scripts, marks and special tokens are left to the tokenizer itself.
-            if LATIN_WORD.fullmatch(text):
-                yield array(self.kind, self.merger.encode_ordinary(" ".join(WORD_PARTS.findall(text.lower())) + " ")).tobytes()
-            else:
-                yield array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return (array(self.kind, e.ids).tobytes() for e in found)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [text.split() for text in texts]
-        ids = self.known.values(set().union(*split))
-        return [np.frombuffer(b"".join(map(ids.__getitem__, words)), self.kind) for words in split]
+        out, others = [], {}
+        for place, data in enumerate(texts):
+            text = data.decode("utf-8", "replace")
+            if "<|" in text or not LATIN_TEXT.fullmatch(text):
+                others[place] = data.split()
+            parts = WORD_PARTS.findall(text.lower()) if place not in others else []
+            out.append(np.array(self.merger.encode_ordinary(" ".join(parts) + " ") if parts else [], self.kind))
+        ids = self.known.values(set().union(*others.values()))
+        for place, words in others.items():
+            out[place] = np.frombuffer(b"".join(map(ids.__getitem__, words)), self.kind)
+        return out
 
 
 @lru_cache(maxsize=2)
