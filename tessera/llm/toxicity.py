@@ -21,10 +21,10 @@ from tessera.llm.labelled import fold, labelled_sample
 from tessera.llm.textcodes import text_bytes, word_codes
 
 TRAINING_ROWS = 20_000
-MOST_WORDS = 50_000
+# Chosen by cross-validation among the labelled rows that are not held out.
 PRIOR_SHARE = 1 / 60
-LEAST_ODDS, LEAST_Z = 2.0, 2.0
-GAP = 0.3
+LEAST_ODDS, LEAST_Z = 1.5, 1.5
+GAP = 0.1
 THRESHOLD = 0.3
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,./:;<=>?@[\\]^_`{|}~", b" " * 31)
 
@@ -59,20 +59,23 @@ class ToxicityModel:
     def passages(self, scores: np.ndarray) -> list[tuple[int, int, float]]:
         """All maximal-scoring segments as (first word, words, score), in order."""
         sums = np.concatenate([[0.0], np.cumsum(scores)])
-        found: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum at the end
+        found: list[tuple[int, int, float, float, int]] = []  # first, end, sum before, sum at the end, ``lower``
         for i in np.flatnonzero(scores > 0):
-            new = (int(i), int(i) + 1, float(sums[i]), float(sums[i + 1]))
-            # ``lower`` chains: a segment joins the nearest one that starts lower, if it ends higher than that one.
-            while True:
-                j = len(found) - 1
-                while j >= 0 and found[j][2] >= new[2]:
-                    j -= 1
-                if j < 0 or found[j][3] >= new[3]:
-                    break
-                new = (found[j][0], new[1], found[j][2], new[3])
-                del found[j:]
-            found.append(new)
-        return [(first, end - first, high - low) for first, end, low, high in found]
+            first, end, low, high = int(i), int(i) + 1, float(sums[i]), float(sums[i + 1])
+            # A segment joins the nearest one that starts lower, if it ends higher than that one. ``lower`` is the place
+            # of that one, so those between are passed over once only and the scan takes linear time.
+            lower = len(found) - 1
+            while lower >= 0:
+                if found[lower][2] < low:
+                    if found[lower][3] >= high:
+                        break
+                    first, low = found[lower][0], found[lower][2]
+                    del found[lower + 1:]
+                    lower = found.pop()[4]
+                else:
+                    lower = found[lower][4]
+            found.append((first, end, low, high, lower))
+        return [(first, end - first, high - low) for first, end, low, high, _ in found]
 
     def evidence(self, passages: list[tuple[int, int, float]], words: int) -> float:
         """Minus the logarithm of how often clean text of this length has such passages by chance.
@@ -118,7 +121,10 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _word_model(sample: DataFrame) -> ToxicityModel:
-    """Scores of the words that clearly speak for toxicity."""
+    """Scores of all words that clearly speak for toxicity.
+
+    The sample has a bounded number of rows, and so the words that reach the model are bounded by its toxic texts.
+    """
     counted = sample.mapInArrow(_word_rows, "code long, toxic long").groupBy("code").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).checkpoint()
     n = counted.agg(F.sum("toxic"), F.sum("clean")).first()
@@ -129,8 +135,7 @@ def _word_model(sample: DataFrame) -> ToxicityModel:
     odds = [F.log((F.col(c) + prior) / (total + rest - F.col(c) - prior)) for c, total in (("toxic", n[0]), ("clean", n[1]))]
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     rows = counted.select("code", (odds[0] - odds[1]).alias("score"), ((F.col("clean") + prior) / (n[1] + rest)).alias("rate"),
-                          ((odds[0] - odds[1]) / spread).alias("z")).filter(f"score >= {LEAST_ODDS} and z > {LEAST_Z}").orderBy(
-        F.col("z").desc(), "code").limit(MOST_WORDS).toPandas()
+                          ((odds[0] - odds[1]) / spread).alias("z")).filter(f"score >= {LEAST_ODDS} and z > {LEAST_Z}").toPandas()
     codes = rows["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
     scores, rates = rows["score"].to_numpy(float)[order], rows["rate"].to_numpy(float)[order]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -99,6 +101,36 @@ def test_passages_are_the_maximal_segments():
     assert model.passages(np.array([-1.0])) == []
 
 
+def _best_segments(scores: np.ndarray, start: int = 0) -> list[tuple[int, int]]:
+    """The best segment, then the same to its left and to its right."""
+    best = max(((scores[i:j].sum(), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=(0,))
+    if best[0] <= 0:
+        return []
+    _, i, j = best
+    return [*_best_segments(scores[:i], start), (start + i, j - i), *_best_segments(scores[j:], start + j)]
+
+
+def test_passages_equal_a_search_of_all_segments():
+    model, rng = toxicity.ToxicityModel(np.empty(0, np.uint64), np.empty(0)), np.random.default_rng(3)
+    for size in (0, 1, 2, 5, 20, 40, 60) * 6:
+        scores = rng.normal(-0.2, 1, size)
+        assert [p[:2] for p in model.passages(scores)] == _best_segments(scores)
+
+
+def test_passages_of_a_long_text_take_linear_time():
+    # Each passage starts lower than all before it, so a search of every earlier passage would take hours.
+    scores = np.tile([1.0, -2.0], 400_000)
+    start = time.monotonic()
+    assert len(toxicity.ToxicityModel(np.empty(0, np.uint64), np.empty(0)).passages(scores)) == 400_000
+    assert time.monotonic() - start < 30
+
+
+def test_toxicity_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(none.select("doc_id", "text"), none.select("doc_id", "toxic"))
+    assert toxicity.score_toxicity(none, model).count() == 0 == toxicity.drop_toxic(none, model).count()
+
+
 def test_quality_on_held_out_rows(spark):
     rows = _labelled(spark)
     sample = labelled_sample(rows.select("doc_id", "text"), rows.select("doc_id", "quality"), "quality", fold(5) != 0, 400)
