@@ -122,12 +122,13 @@ def test_leaks_equal_brute_force(spark, docs):
     items = spark.createDataFrame(items, "item_id long, text string")
     wanted = [(r.doc_id, i.item_id, len(_shingles(i.text) & _shingles(r.text))) for r in docs.collect() for i in items.collect()
               if len(_words(i.text)) >= 5 and 100 * len(_shingles(i.text) & _shingles(r.text)) >= 75 * len(_shingles(i.text))]
-    for at_once in (2, 100):
-        found = decontaminate.find_leaks(docs, items, at_once).select("doc_id", "item_id", "n_shared").collect()
+    for index_bytes in (0, 1 << 20):  # by joins, by an index in every task
+        found = decontaminate.find_leaks(docs, items, index_bytes).select("doc_id", "item_id", "n_shared").collect()
         assert sorted(found, key=str) == sorted(wanted, key=str)
-    kept = decontaminate.drop_leaks(docs, items, 2)
-    assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect()} - {w[0] for w in wanted}
+        kept = decontaminate.drop_leaks(docs, items, index_bytes)
+        assert kept.columns == docs.columns
+        assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(
+            str(r.doc_id) for r in docs.collect() if r.doc_id not in {w[0] for w in wanted})
 
 
 def test_mix_reaches_targets(docs):
@@ -157,6 +158,9 @@ def test_short_items_are_found_by_their_word_sequence(spark, tmp_path):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(spark, str(tmp_path)).collect()}
     assert found == {(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 2), (1, 5), (1, 6), (2, 1), (3, 1)}
+    docs, benchmark = (spark.read.parquet(f"{tmp_path}/{t}.parquet") for t in ("documents", "benchmark"))
+    joined = decontaminate.find_leaks(docs, benchmark, index_bytes=0, short_items=True).collect()
+    assert len(joined) == len(found) and {(r.doc_id, r.item_id) for r in joined} == found
 
 
 @pytest.mark.parametrize("sizes, targets", [
