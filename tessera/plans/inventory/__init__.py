@@ -504,3 +504,21 @@ def reduced_stock_warehouse_capacity(spark: SparkSession, base_dir: str,
     proposed = sold.groupBy(F.col("target").alias("warehouseName")).agg(
         F.sum("reduced_qty").alias("proposed_stock"))
     return _capacity_rows(warehouses, original, proposed)
+
+
+def idle_stock(spark: SparkSession, base_dir: str, start: str = DEFAULT_START) -> DataFrame:
+    """Every product in stock with its last shipped sale, the days since then and the money tied up in it.
+
+    Days are counted up to the newest order of any status.  A product that never
+    sold has neither a last sale nor idle days.
+    """
+    lines, headers, products = _load(spark, base_dir, "order_lines", "order_headers", "products")
+    shipped = headers.filter(F.col("status") == SHIPPED).select("orderNumber", "orderDate")
+    last_sales = (lines.select("orderNumber", "productCode").join(shipped, "orderNumber")
+                  .groupBy("productCode").agg(F.max("orderDate").alias("last_sold")))
+    stocked = _products(products).filter(F.col("quantityInStock") > 0).join(last_sales, "productCode", "left")
+    return with_scalars(stocked, headers.agg(F.max("orderDate").alias("_newest"))).select(
+        "productCode", "productName", "productLine", "quantityInStock",
+        (F.col("quantityInStock") * F.col("buyPrice")).cast("decimal(38,2)").alias("stock_value"),
+        "last_sold", F.datediff("_newest", "last_sold").alias("idle_days"),
+        F.coalesce(F.col("last_sold") >= F.lit(start).cast("date"), F.lit(False)).alias("sold_in_window"))

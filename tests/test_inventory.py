@@ -21,6 +21,7 @@ KEYS = {
     "product_lead_time_service": ["productCode"],
     "inventory_kpis": ["productCode"],
     "stock_reduction_forecast": ["productCode"],
+    "idle_stock": ["productCode"],
     "warehouse_line_stock": ["productLine", "warehouseCode"],
     "warehouse_reassignment": ["productLine", "original_warehouse", "proposed_warehouse"],
     "warehouse_capacity_forecast": ["warehouseCode"],
@@ -52,3 +53,10 @@ def test_capacity_totals_agree(spark, sf):
     r = inventory.warehouse_capacity_forecast(spark, sf).agg(
         F.sum("original_stock").alias("o"), F.sum("proposed_stock").alias("p")).first()
     assert r["o"] == r["p"]
+
+
+def test_products_sold_in_window_are_the_classified_ones(spark, sf):
+    idle = inventory.idle_stock(spark, sf)
+    classified = inventory.abc_classification(spark, sf).select("productCode").join(idle, "productCode", "left_semi")
+    stocked = inventory.abc_classification(spark, sf).join(idle.filter("sold_in_window"), "productCode", "left_semi")
+    assert classified.count() == stocked.count() == idle.filter("sold_in_window").count()
