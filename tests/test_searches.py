@@ -96,6 +96,17 @@ def test_scores_of_less_depth_and_larger_nodes(samples, sample_rows):
     assert found == expected
 
 
+def test_branches_finished_in_tasks_score_the_same(sample_rows):
+    plans = trees.tree_plans(["gini", "entropy"], ["best", "random"], [None, 2], [1, 3])
+    found = []
+    for finish_below in (0, 25, 1000):
+        forest = trees.grow_forest(sample_rows, plans, [0, 1, 2, 3], ORDERED, 6, seed=5, finish_below=finish_below)
+        scores = trees.score_forest(sample_rows, forest, [1, 2, 4, 6], [2, 8], seed=5, finish_below=finish_below)
+        found.append((len(forest.feature), sorted(map(tuple, scores.collect()))))
+    assert found[0][0] > found[1][0] > found[2][0] == len(plans) * 4
+    assert found[0][1] == found[1][1] == found[2][1]
+
+
 def test_random_trees_repeat_and_keep_their_limits(sample_rows):
     plans = trees.tree_plans(["gini"], ["random"], [None, 1], [6])
     first, again = (trees.grow_forest(sample_rows, plans, [0], ORDERED, 6, seed=3) for _ in range(2))
