@@ -35,6 +35,17 @@ def test_one_hot_sums_to_one_or_zero(spark, sf):
     assert {r["s"] for r in rows} <= {0.0, 1.0}
 
 
+def test_many_indicators_take_little_disk(spark, tmp_path):
+    """200 made-up flights times 40,000 core serials: less than 1.5 bytes per row (a flight after the other takes 2)."""
+    flights = spark.range(200).select(F.col("id").cast("int").alias("FlightNumber"), *[F.lit("x").alias(c) for c in features.CATEGORICAL_FEATURES[:3]],
+                                      F.concat(F.lit("B"), F.col("id") * 7).alias("Serial"))
+    values = spark.range(40_000).select(F.concat(F.lit("Serial_B"), "id").alias("feature"), F.lit(1.0).alias("own"), F.lit(0.0).alias("other"))
+    features.indicator_rows(flights, values, ["FlightNumber"], "value").write.parquet(str(tmp_path / "rows"))
+    saved = spark.read.parquet(str(tmp_path / "rows"))
+    assert saved.agg(F.count("*"), F.sum("value")).first()[:] == (8_000_000, 200.0)
+    assert sum(f.stat().st_size for f in (tmp_path / "rows").glob("*.parquet")) < 8_000_000 * 1.5
+
+
 def _arrays(spark, sf):
     """Train and test rows with dense vectors taken from the long table of standardised features."""
     flights = {r.FlightNumber: {"FlightNumber": r.FlightNumber, "Class": r.Class, "split": r.split, "vec": []}
