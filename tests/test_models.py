@@ -46,6 +46,13 @@ def test_many_indicators_take_little_disk(spark, tmp_path):
     assert sum(f.stat().st_size for f in (tmp_path / "rows").glob("*.parquet")) < 8_000_000 * 1.5
 
 
+def test_standardising_does_not_shuffle_the_long_table(spark, sf):
+    """Shuffles carry flights and values, never one row per flight and value."""
+    plan = features.feature_standardize(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    above_product = plan[:plan.index("Generate inline")]
+    assert "Aggregate" not in above_product and "Join" not in above_product
+
+
 def _arrays(spark, sf):
     """Train and test rows with dense vectors taken from the long table of standardised features."""
     flights = {r.FlightNumber: {"FlightNumber": r.FlightNumber, "Class": r.Class, "split": r.split, "vec": []}
