@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.knn import nearest_neighbours, vote
+from tessera.operators.linear_models import LOGISTIC, fit_linear_models, left_out_scores
 from tessera.plans import reference_sql
 from tessera.plans.launches import (
     DEFAULT_CUT, enriched_launches, features, forecast, launch_inputs, models, select_launches, with_class)
@@ -151,6 +152,25 @@ def test_tree_svm_and_comparison_agree_on_scores(spark, monkeypatch):
         method: row for method, row in best.items() if method != "linear_svm"}
 
 
+def test_linear_models_keep_rare_values_out_of_shared_weights(spark):
+    """600 made-up rows with 300 serials: the driver holds six weights per model, and scores equal those of a dense model."""
+    rng = np.random.default_rng(4)
+    vec, site, serial = rng.normal(size=(600, 2)), rng.integers(1, 4, 600), rng.integers(3, 304, 600)
+    serial[serial == 3] = 0  # no serial
+    label, fold = (vec[:, 0] + rng.normal(size=600) + serial % 2 > 0.5).astype(int), np.arange(600) % 3
+    rows = spark.createDataFrame(
+        [(i, v.tolist(), [int(a), int(b)], [1.5, 4.0 if b else 0.0], int(y), int(f)) for i, (v, a, b, y, f) in enumerate(zip(vec, site, serial, label, fold))],
+        "id long, vec array<double>, categories array<int>, weights array<double>, label int, fold int")
+    laid_out, fitted = fit_linear_models(rows, [1.0], [0, 1, 2], LOGISTIC)
+    assert fitted.shared.shape == (3, 6)
+    scores = {r.id: r.score for r in left_out_scores(laid_out, fitted).collect()}
+    x = np.hstack([vec, (site[:, None] == range(1, 4)) * 1.5, (serial[:, None] == range(4, 304)) * 4.0])
+    for left_out in range(3):
+        learned = (fold != left_out) & (fold != 0)
+        expected = np.hstack([x, np.ones((600, 1))]) @ _newton(x[learned], label[learned])
+        assert all(abs(scores[i] - expected[i]) < 1e-5 for i in np.nonzero(fold == left_out)[0])
+
+
 def test_forecast_matches_newton_solution(spark, sf):
     """Scores of later launches equal those of a dense model built in pandas."""
     history = with_class(enriched_launches(spark, sf)).toPandas().sort_values("FlightNumber")
