@@ -26,10 +26,8 @@ MOST_PASSES = 60
 ROWS_PER_PARTITION = 10_000
 #: Values with more than one in so many rows get a shared weight, so that their rows needn't meet in one partition.
 COMMON_SHARE = 200
-#: A loss max(0, margin - y f(x)), rounded off over ``width``: width * log(1 + exp((margin - y f(x)) / width)).
-#: The hinge loss is reached in steps, each starting from the optimum of the one before.
+#: Margin and width of losses width * log(1 + exp((margin - y f(x)) / width)); each fit starts from the optimum of the one before.
 LOGISTIC = [(0.0, 1.0)]
-HINGE = [(1.0, width) for width in (1.0, 0.3, 0.1, 0.03, 0.01)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -116,6 +116,21 @@ def test_knn_blocks_do_not_change_the_answer(spark):
     assert vote(nearest_neighbours(qs, refs, 7, 2, block_rows=8), 7).count() == 10
 
 
+def test_neighbours_come_from_other_folds(spark):
+    """400 made-up rows with rare, heavy categories; small blocks, most of which a query skips."""
+    rng = np.random.default_rng(8)
+    vec, place = rng.integers(0, 6, size=(400, 2)).astype(float), rng.integers(0, 90, 400)
+    weight = np.where(place > 0, 5.0 + place % 4, 0.0)
+    rows = spark.createDataFrame([(i % 5, i, i % 2, vec[i].tolist(), [int(place[i])], [float(weight[i])]) for i in range(400)],
+                                 "group long, qid long, label int, vec array<double>, categories array<long>, weights array<double>")
+    found = nearest_neighbours(rows, rows.withColumnRenamed("qid", "rid"), 4, 2, block_rows=16, apart=True).collect()
+    got = {(r.qid, r.position): r.rid for r in found}
+    for i in range(400):
+        far = ((vec - vec[i]) ** 2).sum(1) + (place != place[i]) * (weight**2 + weight[i] ** 2)
+        expected = sorted((far[j], j) for j in range(400) if j % 5 != i % 5)[:4]
+        assert [got[i, n] for n in range(1, 5)] == [j for _, j in expected]
+
+
 def test_confusion_matrix_has_four_cells(spark, sf):
     rows = models.knn_confusion_matrix(spark, sf).collect()
     assert sorted((r["actual"], r["predicted"]) for r in rows) == [(0, 0), (0, 1), (1, 0), (1, 1)]
