@@ -155,6 +155,28 @@ def test_machines_reach_the_least_loss(spark, points):
     assert ((features_ @ machines.weights[0, 2] > 0) == (inside == 1)).all()
 
 
+def test_steps_that_go_too_far_do_not_end_the_fit(spark):
+    """Made-up rows with rare, heavy categories: no machine can still lose a thousandth of its loss by a small step."""
+    rng = np.random.default_rng(2)
+    numbers, rare = rng.normal(size=(600, 3)), rng.integers(1, 200, 600)
+    label = (numbers[:, 0] + rng.normal(size=600) > 0).astype(int)
+    rows = spark.createDataFrame([(i, n.tolist(), [int(c)], [15.0], int(y), 1 + i % 3) for i, (n, c, y) in enumerate(zip(numbers, rare, label))],
+                                 "id int, vec array<double>, categories array<int>, weights array<double>, label int, fold int").repartition(2)
+    landmarks = kernel_svm.landmark_rows(rows, 64, 0)
+    machines = kernel_svm.fit_machines(rows, [kernel_svm.Kernel("linear"), kernel_svm.Kernel("poly", 1.0)], [1.0, 1000.0], [0, 1], landmarks)
+    points = kernel_svm.Points(numbers, rare[:, None], np.full((600, 1), 15.0))
+    for (i, j), weights in machines.weights.items():
+        own, penalty = 1 + np.arange(600) % 3 != machines.folds[j % 2], machines.penalties[j // 2]
+        x, sign = machines.maps[i].features(points, points.products(landmarks))[own], label[own] * 2 - 1
+
+        def loss(w):
+            return w @ w / 2 + penalty * (np.maximum(0, 1 - sign * (x @ w)) ** 2).sum()
+        inside = x[sign * (x @ weights) < 1]
+        slope = weights - 2 * penalty * x.T @ (np.maximum(0, 1 - sign * (x @ weights)) * sign)
+        step = np.linalg.solve(np.eye(len(weights)) + 2 * penalty * inside.T @ inside, slope)
+        assert min(loss(weights - step / 2**k) for k in range(12)) > loss(weights) * 0.999, (i, j)
+
+
 def test_places_are_exact_and_do_not_follow_the_rows(spark):
     rows = [(i, i % 3) for i in range(500)]
     df = spark.createDataFrame(rows, "id int, kind int")
