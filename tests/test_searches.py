@@ -208,3 +208,24 @@ def test_fits_do_not_see_each_others_properties(spark):
         return spark.sparkContext.getLocalProperty("tessera.test")
 
     assert models.run_side_by_side(spark, call, ["a", "b"]) == ["a", "b"]
+
+
+def test_comparison_runs_its_searches_side_by_side(spark, monkeypatch):
+    """Each made-up search waits until all four have begun."""
+    begun = threading.Barrier(4, timeout=30)
+    monkeypatch.setattr(models, "search_input", lambda spark, base_dir: None)
+    for place, name in enumerate(["logistic", "svm", "decision_tree", "knn"]):
+        def search(spark, base_dir, data, name=name, score=place / 4):
+            begun.wait()
+            return models._grid_rows(spark, name, ["a", "b"], [0.1, score + 0.2], score)
+        monkeypatch.setattr(models, f"{name}_grid_search", search)
+    found = models.model_comparison(spark, "").collect()
+    assert [(r.method, r.params, r.test_accuracy) for r in found] == [("knn", "b", 0.75), ("decision_tree", "b", 0.5), ("svm", "b", 0.25), ("logistic", "b", 0.0)]
+
+
+@pytest.mark.parametrize("values", [3, 1000])
+def test_histograms_of_few_and_many_values(values):
+    rng = np.random.default_rng(2)
+    node, bins, label = rng.integers(0, 4, 200), rng.integers(0, values, 200), rng.integers(0, 2, 200)
+    rows, positives = Counter(zip(node, bins)), Counter(zip(node[label == 1], bins[label == 1]))
+    assert list(zip(*trees._node_histograms(node, bins, label))) == [(*key, rows[key], positives[key]) for key in sorted(rows)]
