op7_exact_top_k: queries search a block of vectors together, and vectors are compared once

Symptom: The search spent most of its time in Python, on one query at a time. All vectors were compared for repeated rows three times.
Evidence: Over 0.02 GB (51,282 vectors, 3 executors of 2 cores) it took 632 s of Python CPU on executors, 63 s in the driver's Python and 206 s of JVM CPU per GB, with 43 MB shuffled.
Fix: Up to 256 queries take each step together, so bounds and scores are products of whole matrices, exact as before. Repeated rows are dropped once; the sizes need no shuffle, and the sample for the rotation is drawn before its rows are compared. The rotation comes from the sample's small product matrix.
Effect: at 0.6 GB of input CPU 138 -> 123 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3430 -> 488 s, shuffle 1.90 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 152 -> 17 s, peak JVM execution memory of a task 249 -> 249 MB; with hot keys, at 0.6 GB of input CPU 162 -> 98 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -7,6 +7,7 @@ singular vectors of a sample, which puts most of a product into the first few
 coordinates; the rest of a product can't exceed the product of the remaining
 lengths (Cauchy-Schwarz), so most candidates are ruled out after a partial sum,
 and the search ends where even the full lengths can't reach the k-th best score.
+Many queries take each step together, so that products are those of whole matrices.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ SCALE = 256
 SAMPLE = 4096
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 16_384
 HEAD = 16
-STEP = 1024
+QUERY_STEP, FIRST_STEP, STEP = 256, 64, 1024
+EXACT = 2.0 ** 52  # whole numbers up to here are exact as floats
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
@@ -34,38 +36,62 @@ def whole_vectors(vectors: DataFrame) -> DataFrame:
 def rotation(vectors: DataFrame, sample: int = SAMPLE) -> dict[int, np.ndarray]:
     """Right singular vectors, strongest first, of a bounded seeded sample, by number of components."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()["v"]
-    sizes = {len(v) for v in rows if len(v)}
-    return {n: np.linalg.svd(np.stack([v for v in rows if len(v) == n]).astype(float), full_matrices=True)[2].T for n in sizes}
+    turns = {}
+    for n in {len(v) for v in rows if len(v)}:
+        some = np.stack([v for v in rows if len(v) == n]).astype(float)
+        turns[n] = np.linalg.eigh(some.T @ some)[1][:, ::-1]
+    return turns
+
+
+def best_per_query(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best entries of each query, in order; equal scores go by id."""
+    order = np.lexsort((ids, -scores, query))
+    query = query[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], ids[order][kept], scores[order][kept]
 
 
 def search_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int, turn: np.ndarray | None) -> pd.DataFrame:
     """The ``k`` best candidates of each query; a query never finds its own id."""
-    found: list[tuple[int, int, int]] = []
     q, c = np.stack(queries["v"]).astype(np.int64), np.stack(candidates["v"]).astype(np.int64)
     q_ids, c_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     turn = np.eye(q.shape[1]) if turn is None else turn
-    q_turned, c_turned = q @ turn, c @ turn
     lengths = np.linalg.norm(c.astype(float), axis=1)
     order = np.lexsort((c_ids, -lengths))
-    c, c_ids, c_turned, lengths = c[order], c_ids[order], c_turned[order], lengths[order]
-    q_length, q_rest = np.linalg.norm(q.astype(float), axis=1), np.linalg.norm(q_turned[:, HEAD:], axis=1)
-    c_rest = np.linalg.norm(c_turned[:, HEAD:], axis=1)
-    for i in range(len(q)):
-        best_scores, best_ids = np.empty(0, np.int64), np.empty(0, np.int64)
-        for at in range(0, len(c), STEP):
-            some = slice(at, at + STEP)
-            least = best_scores[-1] if len(best_scores) == k else -np.inf
-            slack = 1e-9 * q_length[i] * lengths[at] + 1e-6  # of the rotated sums, which are rounded
-            if q_length[i] * lengths[at] + slack < least:
+    c, c_ids, lengths = c[order], c_ids[order], lengths[order]
+    q_length = np.linalg.norm(q.astype(float), axis=1)
+    if q_length.max() * lengths[0] < EXACT:  # no sum can grow beyond this product, and float matrices multiply faster
+        q, c = q.astype(float), c.astype(float)
+    q_turned, c_turned = q @ turn, c @ turn
+    q_rest, c_rest = np.linalg.norm(q_turned[:, HEAD:], axis=1), np.linalg.norm(c_turned[:, HEAD:], axis=1)
+    q_head, c_head = q_turned[:, :HEAD], c_turned[:, :HEAD].copy()
+    del c_turned
+    found = []
+    for first in range(0, len(q), QUERY_STEP):
+        # Rows of ``best`` are queries by position; ``least`` is a query's k-th best score so far.
+        best = (np.empty(0, np.int64), np.empty(0, c_ids.dtype), np.empty(0, np.int64))
+        least = np.full(len(q[first:first + QUERY_STEP]), -np.inf)
+        at, step = 0, FIRST_STEP
+        while at < len(c):
+            longest = q_length[first:first + QUERY_STEP] * lengths[at]
+            slack = 1e-9 * longest + 1e-6  # of the rotated sums, which are rounded
+            waiting = np.flatnonzero(longest + slack >= least)
+            if not len(waiting):
                 break
-            bound = c_turned[some, :HEAD] @ q_turned[i, :HEAD] + q_rest[i] * c_rest[some] + slack
-            near = at + np.flatnonzero((bound >= least) & (c_ids[some] != q_ids[i]))
-            scores = np.concatenate([best_scores, c[near] @ q[i]])
-            ids = np.concatenate([best_ids, c_ids[near]])
-            top = np.lexsort((ids, -scores))[:k]
-            best_scores, best_ids = scores[top], ids[top]
-        found += zip([q_ids[i]] * len(best_ids), best_ids, best_scores)
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
+            some, rows = slice(at, at + step), first + waiting
+            limit = least[waiting, None]
+            bound = q_head[rows] @ c_head[some].T + np.outer(q_rest[rows], c_rest[some]) + slack[waiting, None]
+            near = (bound >= limit) & (c_ids[some] != q_ids[rows, None])
+            wanted = np.flatnonzero(near.any(axis=0))
+            scores = q[rows] @ c[at + wanted].T
+            i, j = np.nonzero(near[:, wanted] & (scores >= limit))
+            new = (rows[i], c_ids[at + wanted[j]], scores[i, j].astype(np.int64))
+            best = best_per_query(*(np.concatenate(both) for both in zip(best, new)), k)
+            last = np.flatnonzero(np.arange(len(best[0])) - np.searchsorted(best[0], best[0]) == k - 1)
+            least[best[0][last] - first] = best[2][last]
+            at, step = at + step, min(2 * step, STEP)
+        found.append(pd.DataFrame({"query_id": q_ids[best[0]], "vec_id": best[1], "score": best[2]}, dtype="int64"))
+    return pd.concat(found, ignore_index=True)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, candidate_block: int = CANDIDATE_BLOCK) -> DataFrame:
@@ -76,12 +102,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, candidate_block: int
     with vectors of as many components.  Ties go to the smaller vec_id.
     Exactly repeated rows count once.
     """
-    whole = whole_vectors(vectors).distinct()
-    turns = rotation(whole)
-    sized = whole.withColumn("n", F.size("v"))
+    sized = whole_vectors(vectors).withColumn("n", F.size("v"))
+    # Repeated rows count here as well: they only make blocks smaller.
     counts = sized.agg(F.count("*"), F.count(F.when(is_query, 1))).first()
     blocks, packs = counts[0] // candidate_block + 1, counts[1] // QUERY_BLOCK + 1
     place = F.xxhash64("vec_id")
+    # One to two samples' worth of rows, so that only these are compared with each other.
+    few = vectors.filter(F.pmod(place, F.lit(max(1, counts[0] // SAMPLE))) == 0)
+    turns = rotation(whole_vectors(few).distinct())
+    sized = sized.distinct()
     candidates = sized.withColumn("block", F.pmod(place, F.lit(blocks))).withColumn("pack", F.explode(F.sequence(F.lit(0), F.lit(packs - 1))))
     queries = sized.filter(is_query).withColumn("pack", F.pmod(place, F.lit(packs)).cast("int")).withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.llm import chat, quality, topk, toxicity, url_rules
@@ -63,6 +64,38 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_queries_search_a_block_together(monkeypatch):
+    """Over made-up vectors: more queries and candidates than one step takes, ties, repeated ids, and sums beyond exact floats."""
+    rng = np.random.default_rng(5)
+    base = (rng.normal(size=(2500, 20)) * 90 * rng.lognormal(0, 0.3, (2500, 1))).astype(np.int64)
+    base[40:70] = base[7]
+    ids = np.arange(2500)
+    ids[100:103] = 100
+    best = topk.best_per_query
+    for vectors in (base, base * 2 ** 20 + 1):
+        rows = pd.DataFrame({"vec_id": ids, "v": list(vectors)}).sample(frac=1, random_state=1)
+        steps = []
+        monkeypatch.setattr(topk, "best_per_query", lambda *a, best=best: steps.append(1) or best(*a))
+        found = topk.search_block(rows[rows.vec_id % 5 == 0], rows, 5, None)
+        wanted = []
+        for i in np.flatnonzero(ids % 5 == 0):
+            scores, others = vectors @ vectors[i], np.flatnonzero(ids != ids[i])
+            wanted += [(ids[i], ids[j], scores[j]) for j in others[np.lexsort((ids[others], -scores[others]))][:5]]
+        assert sorted(found.itertuples(index=False, name=None)) == sorted(wanted)
+        assert len(steps) < 20
+
+
+def test_rotation_sample_is_drawn_before_rows_are_compared(spark, monkeypatch):
+    rows = [(i, [float(i), 1.0]) for i in range(400)] + [(7, [7.0, 1.0])] * 100
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    seen = []
+    monkeypatch.setattr(topk, "SAMPLE", 20)
+    monkeypatch.setattr(topk, "rotation", lambda vectors, turn=topk.rotation: seen.append(vectors.count()) or turn(vectors))
+    found = topk.top_k(table, F.col("vec_id") == 3, 2).collect()
+    assert [tuple(r) for r in found] == [(3, 1, 399, 256 * 256 * (3 * 399 + 1)), (3, 2, 398, 256 * 256 * (3 * 398 + 1))]
+    assert 0 < seen[0] < 60
+
+
 def _labelled(spark):
     """Made-up texts: label 1 has an insult of an invented language, or repeats signs."""
     rng = np.random.default_rng(8)
