station_bike_balance: departures and arrivals are shuffled once instead of twice

Symptom: The balance of bikes per station and day shuffled nearly twice as much as it read.
Evidence: Over 0.10 GB (1,853,703 rows, 3 executors of 2 cores) it shuffled 180 MB in three shuffles. The one that summed events per instant took in 3,676,019 rows and left 3,672,093, and 169 s of JVM CPU per GB were used.
Fix: Events go straight to their station and day. The running sum there takes in all events of one instant at once, so they need no sum of their own before.
Effect: at 1 GB of input CPU 472 -> 345 s, shuffle 1.82 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 1750 -> 1146 s, shuffle 10.92 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 392 -> 275 s, shuffle 1.77 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -209,20 +209,19 @@ def station_bike_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bikes that must stand ready and docks that must be free, per station and day.
 
     A station's balance starts each day at 0, falls with each departure and rises with each
-    arrival; events at one instant count together.  They are summed per instant before the
-    running sum, whose window holds one station's day.
+    arrival; events at one instant count together, as the running sum takes them in at once.
+    Events move once, to the task of their station and day, whose window holds that day.
     """
     r = rides(spark, base_dir, "start_station_id", "started_at", "end_station_id", "ended_at")
     events = r.select(F.explode(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"), F.lit(-1).alias("change")),
         F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"), F.lit(1).alias("change")))).alias("e"))
-    instants = events.select("e.*").groupBy("station_id", "at").agg(
-        F.count_if(F.col("change") < 0).alias("out"), F.count_if(F.col("change") > 0).alias("back"))
-    day = Window.partitionBy("station_id", "date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    balance = instants.withColumn("date", F.to_date("at")).withColumn("balance", F.sum(F.col("back") - F.col("out")).over(day))
+    day = Window.partitionBy("station_id", "date").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = events.select("e.*", F.to_date("e.at").alias("date")).withColumn("balance", F.sum("change").over(day))
     lowest = F.min(F.struct("balance", "at"))
     days = balance.groupBy("station_id", "date").agg(
-        F.sum("out").alias("departures"), F.sum("back").alias("arrivals"), lowest.alias("low"), F.max("balance").alias("high"))
+        F.count_if(F.col("change") < 0).alias("departures"), F.count_if(F.col("change") > 0).alias("arrivals"),
+        lowest.alias("low"), F.max("balance").alias("high"))
     return days.select(
         "station_id", "date", "departures", "arrivals", F.greatest(-F.col("low.balance"), F.lit(0)).cast("bigint").alias("bikes_needed"),
         F.greatest("high", F.lit(0)).cast("bigint").alias("docks_needed"), F.when(F.col("low.balance") < 0, F.col("low.at")).alias("lowest_at"))

@@ -108,3 +108,17 @@ def test_approx_quantiles_are_group_values_within_rank_error(spark, sf):
             hi = n - 1 - values[::-1].index(v)
             target = p * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_station_balance_moves_events_once_and_counts_an_instant_together(spark, tmp_path):
+    """Made-up rides; one lacks its start time and its end station."""
+    eight, nine, ten = (datetime.datetime(2020, 2, 1, hour) for hour in (8, 9, 10))
+    stops = [("a", eight, 1, nine, 2), ("b", eight, 1, nine, 1), ("c", nine, 2, nine, 1), ("c", nine, 2, nine, 1), ("d", None, 2, ten, None)]
+    rides = [(ride, None, start, end, None, left, None, reached, None, None, None, None, "member") for ride, start, left, end, reached in stops]
+    spark.createDataFrame(rides, SCHEMAS["trips_new"]).write.parquet(f"{tmp_path}/trips_new.parquet")
+    spark.createDataFrame([], SCHEMAS["trips_old"]).write.parquet(f"{tmp_path}/trips_old.parquet")
+    found = trips.station_bike_balance(spark, str(tmp_path))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    day = eight.date()
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (1, day, 2, 2, 2, 0, eight), (2, None, 1, 0, 1, 0, None), (2, day, 1, 1, 0, 0, None), (None, day, 0, 1, 0, 1, None)]
